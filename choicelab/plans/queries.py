@@ -1,19 +1,61 @@
 """Named queries over a folder holding the survey tables.
 
 Each function takes a session and the folder holding ``responses.parquet``,
-``country_clusters.parquet`` and ``country_indices.parquet`` and returns a lazy
+``country_clusters.parquet`` and ``country_indices.parquet`` and returns a
 DataFrame. Jobs that write keep their output under a new run folder of the
-session's checkpoint root.
+session's checkpoint root. Parameters the report fixes (a country, a cap, a
+seed) are module constants below.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from choicelab.functions.factors import FITNESS, SPECIES
+from choicelab.operators import distributions as dist
+from choicelab.operators import groups, indicators, inference, models, quality, respondents, sampling, selection
 from choicelab.operators import preferences as prefs
+from choicelab.operators import respondent_units as units_ops
+from choicelab.plans import jobs
 from choicelab.plans.country_report import run_country_report
 from choicelab.plans.workspace import run_folder
-from choicelab.sources.tables import read_clusters, read_responses, table_path
+from choicelab.sources.tables import read_clusters, read_indices, read_responses, table_path
+from choicelab.streaming import preferences as streams
+
+# Parameters of the named queries.
+EXAMPLE_COUNTRY = "MEN"
+EXAMPLE_SCENARIO_TYPE = "Gender"
+EXAMPLE_FACTOR = "gender"
+PREFIX_SIZE = 10_000
+COUNTRY_CAP = 10_000
+PUBLISHED_CAP = 39_000
+PERIOD_CUT = dt.datetime(2018, 6, 1, tzinfo=dt.timezone.utc)
+SAMPLE_FRACTION = 0.1
+SEED = 42
+EXTRACT_LINES = 10_000
+HISTOGRAM_BINS = 10
+INDICATOR_GROUPS = 4
+COMPARISON_FACTOR = "gender"
+
+ROW_COLUMNS = ("ResponseID", "LeftHand", "UserID", "UserCountry3", "Saved", "submitted_at")
+
+
+def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_responses(spark, base_dir)
+
+
+def _report(spark: SparkSession, base_dir: str, mode: str = "paired") -> DataFrame:
+    return prefs.country_preferences(_responses(spark, base_dir), read_clusters(spark, base_dir), mode=mode)
+
+
+def _units(spark: SparkSession, base_dir: str) -> DataFrame:
+    return groups.usable_countries(_responses(spark, base_dir), read_clusters(spark, base_dir))
+
+
+# ---- country preferences -------------------------------------------------
 
 
 def country_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,3 +73,425 @@ def country_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{run}/mirror",
     )
     return result.report
+
+
+def country_preferences_first_arm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country report counting only the first (default-saved) arm."""
+    return _report(spark, base_dir, "first_arm")
+
+
+def country_preferences_unscoped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country report whose numerator counts first-arm rows whether eligible or not."""
+    return _report(spark, base_dir, "first_arm_unscoped")
+
+
+def complete_countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country report rows with a sample for every factor."""
+    return prefs.complete_countries(_report(spark, base_dir))
+
+
+def rounded_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country report with shares rounded to four places."""
+    return prefs.rounded(_report(spark, base_dir), 4)
+
+
+def preferences_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country report in long form."""
+    return prefs.report_long(_report(spark, base_dir))
+
+
+def factor_preferences_all_modes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-survey preference per factor under the three counting modes."""
+    return prefs.all_modes(_responses(spark, base_dir))
+
+
+def custom_factor_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country preferences for the species and fitness factors."""
+    return prefs.custom_factor_preferences(_responses(spark, base_dir), read_clusters(spark, base_dir),
+                                           (SPECIES, FITNESS))
+
+
+def capped_country_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country report over at most the earliest 39,000 rows of each country."""
+    capped = sampling.earliest_per_group(_responses(spark, base_dir), "UserCountry3", PUBLISHED_CAP)
+    return prefs.country_preferences(capped, read_clusters(spark, base_dir))
+
+
+def append_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country reports before and after a cut time, stacked with every row kept."""
+    r = _responses(spark, base_dir)
+    c = read_clusters(spark, base_dir)
+    cut = F.lit(PERIOD_CUT).cast("timestamp")
+    before = prefs.country_preferences(r.where(F.col("submitted_at") < cut), c)
+    after = prefs.country_preferences(r.where(F.col("submitted_at") >= cut), c)
+    return before.select(F.lit("before").alias("period"), "*").unionByName(
+        after.select(F.lit("after").alias("period"), "*"))
+
+
+def daily_country_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preference shares per UTC day, country and factor."""
+    from choicelab.functions.codes import utc_day
+
+    r = _responses(spark, base_dir).where(F.col("UserCountry3").isNotNull()).withColumn(
+        "day", utc_day("submitted_at"))
+    return prefs.group_preferences(r, ["day", "UserCountry3"])
+
+
+def preferences_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preference shares per stated respondent gender."""
+    from choicelab.functions.codes import unstated
+
+    g = F.when(~unstated("Review_gender"), F.lower(F.trim(F.col("Review_gender"))))
+    r = _responses(spark, base_dir).withColumn("gender", g)
+    return prefs.group_preferences(r, ["gender"])
+
+
+def preferences_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preference shares per ten-year band of stated age."""
+    from choicelab.functions.codes import stated_age
+
+    band = (F.floor(stated_age("Review_age") / 10) * 10).cast("int")
+    r = _responses(spark, base_dir).withColumn("age_band", band)
+    return prefs.group_preferences(r, ["age_band"])
+
+
+def preferences_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preference shares per answering device."""
+    return prefs.group_preferences(_responses(spark, base_dir), ["Template"])
+
+
+def preferences_by_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preference shares pooled over each country cluster's respondents."""
+    return groups.group_preferences_pooled(_responses(spark, base_dir), read_clusters(spark, base_dir))
+
+
+def user_factor_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per respondent and factor: counts, share and most frequent country."""
+    return units_ops.user_factor_scores(_responses(spark, base_dir))
+
+
+# ---- cluster comparison --------------------------------------------------
+
+
+def usable_countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed countries with a cluster and a sample, per factor."""
+    return _units(spark, base_dir)
+
+
+def country_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each usable country's share of its cluster's responses."""
+    return groups.country_weights(_units(spark, base_dir))
+
+
+def cluster_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return groups.cluster_totals(_units(spark, base_dir))
+
+
+def cluster_weighted_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return groups.cluster_weighted_mean(_units(spark, base_dir))
+
+
+def cluster_moments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return groups.cluster_moments(_units(spark, base_dir))
+
+
+def welch_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Welch tests between clusters on unweighted country shares."""
+    return inference.welch_between_clusters(_units(spark, base_dir))
+
+
+def _factor_names() -> list[str]:
+    from choicelab.functions.factors import SIX_FACTORS
+
+    return [f.name for f in SIX_FACTORS]
+
+
+def pvalue_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inference.pvalue_matrix(welch_means(spark, base_dir), _factor_names())
+
+
+def significance_by_factor(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inference.significance(welch_means(spark, base_dir))
+
+
+def cluster_comparison_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gender-factor p-value matrix between clusters, saved as a text report."""
+    tests = inference.welch_between_clusters(_units(spark, base_dir).where(F.col("factor") == COMPARISON_FACTOR))
+    matrix = inference.pvalue_matrix(tests, [COMPARISON_FACTOR]).drop("factor")
+    run = run_folder(spark, "cluster_comparison_means")
+    matrix.write.mode("overwrite").parquet(f"{run}/matrix.parquet")
+    stored = spark.read.parquet(f"{run}/matrix.parquet")
+    jobs.write_matrix_report(stored, f"{run}/matrix.md", f"Welch p-values, {COMPARISON_FACTOR}, country means")
+    return stored
+
+
+def weighted_resample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Response-weighted draws of country shares, as draw counts per country."""
+    return sampling.weighted_resample(_units(spark, base_dir), SEED).select(
+        "cluster", "factor", "ISO3", "p", "n", "draws")
+
+
+def weighted_resample_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One response-weighted draw per country of each cluster."""
+    return sampling.weighted_resample(_units(spark, base_dir), SEED, per_unit=True).select(
+        "cluster", "factor", "ISO3", "p", "n", "weight", "draws")
+
+
+def welch_resampled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Welch tests between clusters on the weighted draws of country shares.
+
+    The draws are frequency weights, so the test sees every draw without one row
+    per draw. With as many draws as responses the standard errors shrink with the
+    number of responses, not countries, and p-values come out near 0.
+    """
+    draws = sampling.weighted_resample(_units(spark, base_dir), SEED)
+    return inference.welch_between_clusters(draws, weight="draws")
+
+
+def cluster_comparison_resampled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The resampling comparison of the gender factor as a named p-value matrix."""
+    draws = sampling.weighted_resample(_units(spark, base_dir).where(F.col("factor") == COMPARISON_FACTOR), SEED)
+    tests = inference.welch_between_clusters(draws, weight="draws")
+    return inference.pvalue_matrix(tests, [COMPARISON_FACTOR]).drop("factor")
+
+
+def density_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dist.density_histogram(_units(spark, base_dir), HISTOGRAM_BINS)
+
+
+def normal_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dist.normal_curve(groups.cluster_moments(_units(spark, base_dir)))
+
+
+def normal_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dist.normal_bounds(groups.cluster_moments(_units(spark, base_dir)))
+
+
+def evaluation_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dist.evaluation_grid(_units(spark, base_dir))
+
+
+def cluster_tests_user_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Welch tests between clusters with respondents as units."""
+    scores = units_ops.user_factor_scores(_responses(spark, base_dir))
+    return units_ops.cluster_tests_user_units(scores, read_clusters(spark, base_dir))
+
+
+def bootstrap_preference_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Poisson-bootstrap intervals of each listed country's factor shares."""
+    return units_ops.bootstrap_preference_intervals(_responses(spark, base_dir), read_clusters(spark, base_dir),
+                                                    seed=SEED)
+
+
+def preference_kmeans_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """k-means groups of countries by their six shares beside the given clusters."""
+    return models.preference_kmeans(_report(spark, base_dir), read_clusters(spark, base_dir), seed=SEED)
+
+
+def choice_effects_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average effect of each factor's default level on the chance of being spared."""
+    return models.choice_effects(_responses(spark, base_dir))
+
+
+# ---- indicators ------------------------------------------------------------
+
+
+def indicator_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return indicators.indicator_scores(read_indices(spark, base_dir), read_clusters(spark, base_dir))
+
+
+def indicator_percentile_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return indicators.percentile_groups(indicator_scores(spark, base_dir), INDICATOR_GROUPS)
+
+
+def indicator_group_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return indicators.indicator_group_tests(_responses(spark, base_dir),
+                                            indicator_percentile_groups(spark, base_dir))
+
+
+# ---- loading and quality -----------------------------------------------------
+
+
+def ingest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed, country-partitioned responses written by the ingest job, read back."""
+    run = run_folder(spark, "ingest_responses")
+    return jobs.ingest_responses(spark, table_path(base_dir, "responses"), run).typed
+
+
+def quarantine_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.quarantined(_responses(spark, base_dir)).select(
+        "ResponseID", "UserID", "ScenarioOrder", "Saved", "Intervention", "PedPed", "Barrier",
+        "CrossingSignal", "LeftHand", "reason")
+
+
+def dedupe_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.dedupe_panels(_responses(spark, base_dir)).select(
+        "ResponseID", "LeftHand", "UserID", "ExtendedSessionID", "UserCountry3", "ScenarioType",
+        "AttributeLevel", "Saved", "submitted_at")
+
+
+def pair_panels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.pair_panels(_responses(spark, base_dir))
+
+
+def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.session_summary(_responses(spark, base_dir))
+
+
+def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.data_quality_report(_responses(spark, base_dir))
+
+
+def head_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A trial extract of the first rows, written under its derived name and read back.
+
+    The table folder is treated as read-only, so the extract is written to a run
+    folder instead of beside the source.
+    """
+    run = run_folder(spark, "head_extract")
+    back, _ = jobs.write_head_extract(spark, table_path(base_dir, "responses"), EXTRACT_LINES, run)
+    return back.select(*ROW_COLUMNS)
+
+
+def export_responses_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Responses written partitioned by country and read back unchanged."""
+    run = run_folder(spark, "export_responses_by_country")
+    back = jobs.export_by_country(_responses(spark, base_dir), f"{run}/responses_by_country.parquet")
+    return back.select("ResponseID", "LeftHand", "UserID", "UserCountry3", "Saved", "Review_age", "submitted_at")
+
+
+# ---- respondents -------------------------------------------------------------
+
+
+def _profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return respondents.user_profiles(_responses(spark, base_dir))
+
+
+def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _profiles(spark, base_dir)
+
+
+def demographic_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return respondents.demographic_counts(_profiles(spark, base_dir))
+
+
+def users_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return respondents.users_by_country(_profiles(spark, base_dir))
+
+
+def top_countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return respondents.top_countries(respondents.users_by_country(_profiles(spark, base_dir)))
+
+
+def user_mean_saved(spark: SparkSession, base_dir: str) -> DataFrame:
+    return respondents.user_mean_saved(_responses(spark, base_dir))
+
+
+def stated_age_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return respondents.stated_age_distribution(_profiles(spark, base_dir))
+
+
+def distinct_users_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return respondents.distinct_users_by_country(_responses(spark, base_dir))
+
+
+def approx_distinct_users_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return respondents.approx_distinct_users_by_country(_responses(spark, base_dir))
+
+
+def approx_age_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return respondents.approx_age_quantiles(_profiles(spark, base_dir))
+
+
+def respondent_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """About a tenth of the rows, seeded and independent of partitioning."""
+    return sampling.row_sample(_responses(spark, base_dir), SAMPLE_FRACTION, SEED).select(*ROW_COLUMNS)
+
+
+def respondent_profiling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profiling flow on a tenth of the rows: sample, profiles, tallies, top countries.
+
+    The demographic tallies are saved beside the run; the top countries are returned.
+    """
+    sample = sampling.row_sample(_responses(spark, base_dir), SAMPLE_FRACTION, SEED)
+    run = run_folder(spark, "respondent_profiling")
+    respondents.user_profiles(sample).write.mode("overwrite").parquet(f"{run}/profiles.parquet")
+    profiles = spark.read.parquet(f"{run}/profiles.parquet")
+    respondents.demographic_counts(profiles).write.mode("overwrite").parquet(f"{run}/demographics.parquet")
+    return respondents.top_countries(respondents.users_by_country(profiles))
+
+
+# ---- row selections ------------------------------------------------------------
+
+
+def country_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return selection.country_rows(_responses(spark, base_dir), EXAMPLE_COUNTRY).select(*ROW_COLUMNS)
+
+
+def scenario_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return selection.scenario_rows(_responses(spark, base_dir), EXAMPLE_SCENARIO_TYPE).select(
+        "ResponseID", "LeftHand", "ScenarioType", "AttributeLevel", "Saved", "UserCountry3")
+
+
+def legality_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return selection.legality_rows(_responses(spark, base_dir)).select(
+        "ResponseID", "LeftHand", "PedPed", "CrossingSignal", "Saved", "UserCountry3")
+
+
+def intervention_agreement_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return selection.intervention_agreement_rows(_responses(spark, base_dir)).select(
+        "ResponseID", "LeftHand", "Saved", "Intervention", "UserCountry3")
+
+
+def favoured_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prefs.favoured_rows(_responses(spark, base_dir), EXAMPLE_FACTOR).select(
+        "ResponseID", "LeftHand", "ScenarioType", "AttributeLevel", "Saved", "UserCountry3")
+
+
+def factor_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    flags = prefs.factor_flags(_responses(spark, base_dir))
+    cols = ["ResponseID", "LeftHand"]
+    for f in _factor_names():
+        cols += [f"eligible_{f}", f"favours_{f}"]
+    return flags.select(*cols)
+
+
+def row_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return selection.row_count(_responses(spark, base_dir))
+
+
+def limit_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sampling.limit_rows(_responses(spark, base_dir), PREFIX_SIZE).select(*ROW_COLUMNS)
+
+
+def cap_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sampling.earliest_per_group(_responses(spark, base_dir), "UserCountry3", COUNTRY_CAP).select(
+        *ROW_COLUMNS)
+
+
+# ---- streams -------------------------------------------------------------------
+
+
+def _stream_settings(spark: SparkSession, base_dir: str, job: str) -> streams.StreamSettings:
+    run = run_folder(spark, job)
+    # A brace glob names the one file while letting the file source treat its folder as the stream.
+    source = f"{base_dir.rstrip('/')}/{{responses.parquet}}"
+    return streams.StreamSettings(source, f"{run}/table", f"{run}/checkpoint")
+
+
+def streaming_country_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _stream_settings(spark, base_dir, "streaming_country_preferences")
+    streams.run_to_end(streams.start_country_preferences(spark, s))
+    return streams.country_preferences_result(spark, s.table_dir)
+
+
+def streaming_daily_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _stream_settings(spark, base_dir, "streaming_daily_preferences")
+    streams.run_to_end(streams.start_daily_preferences(spark, s))
+    return streams.daily_preferences_result(spark, s.table_dir)
+
+
+def streaming_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _stream_settings(spark, base_dir, "streaming_distinct_users")
+    streams.run_to_end(streams.start_distinct_users(spark, s))
+    return streams.distinct_users_result(spark, s.table_dir)
