@@ -15,6 +15,10 @@ from choicelab.sources.files import format_for_path, read_by_extension, write_by
 from choicelab.sources.tables import RESPONSES_SCHEMA
 
 
+# NULL marker of text exports, distinct from empty text.
+EXPORT_NULL = "\\N"
+
+
 def typed_schema() -> T.StructType:
     codes = {c for c, _ in VALIDATED_CODES}
     fields = []
@@ -71,10 +75,10 @@ def export_by_country(df: DataFrame, target: str, mode: str = "overwrite") -> Da
     """Write ``df`` partitioned by country in the format ``target`` names, then read it back.
 
     Reading back uses the frame's own schema, so partition values stay text and
-    every column keeps its type.
+    every column keeps its type; CSV marks NULL as \\N to keep it apart from empty text.
     """
-    write_by_extension(df, target, mode, partition_by=["UserCountry3"])
-    back = read_by_extension(df.sparkSession, target, df.schema)
+    write_by_extension(df, target, mode, partition_by=["UserCountry3"], null_value=EXPORT_NULL)
+    back = read_by_extension(df.sparkSession, target, df.schema, null_value=EXPORT_NULL)
     return back.select(*df.columns)
 
 

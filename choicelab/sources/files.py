@@ -41,21 +41,29 @@ def compression_for_path(uri: str) -> str | None:
     return _CODEC_FOR_SUFFIX.get(last)
 
 
-def _text_options(fmt: str) -> dict[str, str]:
+def _text_options(fmt: str, writing: bool = False, null_value: str = "") -> dict[str, str]:
     if fmt == "csv":
-        return {"header": "true", "timestampFormat": TIMESTAMP_FORMAT, "nullValue": "", "emptyValue": '""'}
+        # Empty text is written as a quoted empty field. A reader maps an empty field,
+        # quoted or not, to ``null_value`` first, so NULL and empty text stay apart
+        # only with a distinct NULL token such as \N.
+        opts = {"header": "true", "timestampFormat": TIMESTAMP_FORMAT, "nullValue": null_value,
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        opts["emptyValue"] = '""' if writing else ""
+        return opts
     if fmt == "json":
         return {"timestampFormat": TIMESTAMP_FORMAT}
     return {}
 
 
-def read_by_extension(spark: SparkSession, uri: str, schema: T.StructType | None = None) -> DataFrame:
+def read_by_extension(
+    spark: SparkSession, uri: str, schema: T.StructType | None = None, null_value: str = ""
+) -> DataFrame:
     """Read ``uri`` in the format its suffix names; CSV has a header.
 
     Without a schema, CSV columns are all text, as a header-only reader gives them.
     """
     fmt = format_for_path(uri)
-    reader = spark.read.format(fmt).options(**_text_options(fmt))
+    reader = spark.read.format(fmt).options(**_text_options(fmt, null_value=null_value))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(uri)
@@ -97,10 +105,11 @@ def write_by_extension(
     uri: str,
     mode: str = "overwrite",
     partition_by: Iterable[str] = (),
+    null_value: str = "",
 ) -> None:
     """Write ``df`` in the format the suffix of ``uri`` names, with a save mode."""
     fmt = format_for_path(uri)
-    writer = df.write.format(fmt).mode(mode).options(**_text_options(fmt))
+    writer = df.write.format(fmt).mode(mode).options(**_text_options(fmt, True, null_value))
     codec = compression_for_path(uri)
     if codec is not None:
         writer = writer.option("compression", codec)
@@ -120,7 +129,7 @@ def write_csv_report(df: DataFrame, uri: str, sort_by: Sequence[str], mode: str
         df.repartition(1)
         .sortWithinPartitions(*sort_by)
         .write.mode(mode)
-        .options(**_text_options("csv"))
+        .options(**_text_options("csv", writing=True))
         .csv(uri)
     )
 
