@@ -120,6 +120,31 @@ def country_preferences(
     return joined.select(*out)
 
 
+def country_preferences_by_period(
+    responses: DataFrame,
+    countries: DataFrame,
+    period: Column,
+    periods: Sequence[str],
+    factors: Sequence[Factor] = SIX_FACTORS,
+) -> DataFrame:
+    """Country reports of several periods stacked: ``period`` then the report columns.
+
+    ``period`` labels each response with one of ``periods`` (or NULL to leave it
+    out). One aggregation keyed by period and country serves every period; each
+    period reports every row of the country list.
+    """
+    counts = preference_counts(
+        responses.where(F.col(COUNTRY).isNotNull()).withColumn("period", period).where(F.col("period").isNotNull()),
+        ["period", COUNTRY], factors)
+    grid = countries.select(F.explode(F.array(*[F.lit(p) for p in periods])).alias("period"), "ISO3")
+    joined = grid.join(counts.withColumnRenamed(COUNTRY, "ISO3"), ["period", "ISO3"], "left")
+    out = [F.col("period"), F.col("ISO3")]
+    for f in factors:
+        n = F.coalesce(F.col(f"n_{f.name}"), F.lit(0)).cast("bigint")
+        out += [safe_ratio(F.coalesce(F.col(f"k_{f.name}"), F.lit(0)), n).alias(f"p_{f.name}"), n.alias(f"n_{f.name}")]
+    return joined.select(*out)
+
+
 def complete_countries(report: DataFrame, factors: Sequence[Factor] = SIX_FACTORS) -> DataFrame:
     """Keep report rows whose every factor has a non-empty sample."""
     cond = F.lit(True)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,16 +30,31 @@ def limit_rows(responses: DataFrame, size: int, order: Sequence[str] = ARRIVAL_O
     return responses.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(size)
 
 
+def _file_position(df: DataFrame) -> list[Column] | None:
+    """Columns naming each row's place in its Parquet file, when the frame reads one."""
+    cols = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    try:
+        df.select(*cols).schema
+    except AnalysisException:
+        return None
+    return cols
+
+
 def row_sample(responses: DataFrame, fraction: float = 0.1, seed: int = 0,
                key: Sequence[str] = ("ResponseID", "LeftHand")) -> DataFrame:
     """Keep each row independently with probability ``fraction``, repeatably.
 
-    Identical copies of a row must still be decided independently, so copies of
-    one ``key`` are numbered first (a shuffle by ``key``, which holds a handful of
-    rows each) and the number joins the hash that decides.
+    Identical copies of a row must be decided independently, so the hash that
+    decides needs something that tells copies apart. Rows read from Parquet carry
+    their file name and position in the file, which gives a map-only sample with no
+    shuffle. Other frames number the copies of each ``key`` first (a shuffle by
+    ``key``, a handful of rows each). Neither depends on partitioning.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be within [0, 1]")
+    position = _file_position(responses)
+    if position is not None:
+        return responses.where(unit_uniform(F.lit(seed), *position) < F.lit(fraction))
     w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in responses.columns])
     numbered = responses.withColumn("_copy", F.row_number().over(w))
     u = unit_uniform(F.lit(seed), *[F.col(c) for c in key], F.col("_copy"))

@@ -119,13 +119,10 @@ def capped_country_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def append_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country reports before and after a cut time, stacked with every row kept."""
-    r = _responses(spark, base_dir)
-    c = read_clusters(spark, base_dir)
     cut = F.lit(PERIOD_CUT).cast("timestamp")
-    before = prefs.country_preferences(r.where(F.col("submitted_at") < cut), c)
-    after = prefs.country_preferences(r.where(F.col("submitted_at") >= cut), c)
-    return before.select(F.lit("before").alias("period"), "*").unionByName(
-        after.select(F.lit("after").alias("period"), "*"))
+    period = F.when(F.col("submitted_at") < cut, F.lit("before")).when(F.col("submitted_at") >= cut, F.lit("after"))
+    return prefs.country_preferences_by_period(_responses(spark, base_dir), read_clusters(spark, base_dir), period,
+                                               ["before", "after"])
 
 
 def daily_country_preferences(spark: SparkSession, base_dir: str) -> DataFrame:

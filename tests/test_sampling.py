@@ -91,3 +91,15 @@ def test_row_sample_is_repeatable_and_sized(spark):
     # identical copies are decided independently: some keys keep one copy of two
     kept = a.groupBy("ResponseID", "LeftHand").count()
     assert kept.where("count = 1").count() > 0
+
+
+def test_row_sample_of_parquet_rows_is_map_only_and_repeatable(spark, data_root):
+    from choicelab.sources.tables import read_responses
+
+    r = read_responses(spark, f"{data_root}/odd")
+    a = sampling.row_sample(r, 0.1, seed=5)
+    assert "Exchange" not in a._jdf.queryExecution().executedPlan().toString()
+    b = sampling.row_sample(r.repartition(7), 0.1, seed=5)
+    assert as_bag(a.collect()) == as_bag(b.collect())
+    n, total = a.count(), r.count()
+    assert abs(n - 0.1 * total) <= 5 * math.sqrt(total * 0.1 * 0.9)
