@@ -157,6 +157,40 @@ def preferences_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
     return prefs.group_preferences(_responses(spark, base_dir), ["Template"])
 
 
+def preferences_by_education(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preference shares per stated education level (trimmed, lower-cased; unstated is NULL)."""
+    from choicelab.functions.codes import unstated
+
+    edu = F.when(~unstated("Review_education"), F.lower(F.trim(F.col("Review_education"))))
+    return prefs.group_preferences(_responses(spark, base_dir).withColumn("education", edu), ["education"])
+
+
+def preferences_by_political_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preference shares per fifth of the political slider (0 conservative to 1 progressive).
+
+    Band ``b`` holds slider values in ``[b/5, (b+1)/5)``, the value 1 in the last
+    band; values outside [0, 1] or unreadable are unstated (NULL band).
+    """
+    v = F.trim(F.col("Review_political")).try_cast("double")
+    band = F.when((v >= 0) & (v <= 1), F.least(F.floor(v * 5), F.lit(4)).cast("int"))
+    return prefs.group_preferences(_responses(spark, base_dir).withColumn("political_band", band),
+                                   ["political_band"])
+
+
+def spared_side_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per country, how often the left panel is the one spared, to check for a position bias.
+
+    Over scenarios with two panels and exactly one spared; ``left_share`` near 0.5
+    means the side of the screen does not sway choices.
+    """
+    pairs = quality.pair_panels(_responses(spark, base_dir))
+    decided = pairs.where((F.col("panels") == 2) & (F.col("left_saved") + F.col("right_saved") == 1))
+    return decided.groupBy("UserCountry3").agg(
+        F.count("*").alias("scenarios"),
+        F.count_if(F.col("left_saved") == 1).alias("left_spared"),
+    ).withColumn("left_share", F.col("left_spared") / F.col("scenarios"))
+
+
 def preferences_by_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
     """Preference shares pooled over each country cluster's respondents."""
     return groups.group_preferences_pooled(_responses(spark, base_dir), read_clusters(spark, base_dir))
