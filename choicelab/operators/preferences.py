@@ -85,6 +85,23 @@ def group_preferences(
     )
 
 
+def factor_preference(
+    responses: DataFrame, factor: Factor | str, mode: str = "paired", places: int | None = None
+) -> DataFrame:
+    """One factor's preference over a whole frame: one row of ``factor, k, n, p`` and level names."""
+    f = factor_named(factor) if isinstance(factor, str) else factor
+    k = F.count_if(f.numerator(mode))
+    n = F.count_if(f.eligible_flag())
+    p = safe_ratio(k, n)
+    if places is not None:
+        p = round_places(p, places)
+    return responses.agg(
+        F.lit(f.name).alias("factor"), k.alias("k"), n.alias("n"), p.alias("p"),
+        F.lit(f.default_level).cast("string").alias("default_level"),
+        F.lit(f.other_level).cast("string").alias("other_level"),
+    )
+
+
 def report_columns(factors: Sequence[Factor] = SIX_FACTORS) -> list[str]:
     cols = ["ISO3"]
     for f in factors:
