@@ -4,7 +4,7 @@ A factor is a set of eligible rows and two arms. A row favours the factor's
 default side when it is eligible and matches either arm: "the default panel was
 saved" (``Saved`` 1 and the first value) or its mirror "the other panel was not
 saved" (``Saved`` 0 and the second value). The default counting is ``paired``.
-Two further modes reproduce the older counting rules of the original analysis:
+Two further modes count only the first arm, a cheaper but biased estimate:
 
 ``first_arm``
     eligible rows matching the first arm only (about half of ``paired``);

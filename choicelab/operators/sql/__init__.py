@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return.
 
 Each file is a standalone query over views named ``responses``,
 ``country_clusters`` and ``country_indices``; the tests run it next to the Spark
@@ -12,7 +12,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The text of ``<name>.sql``."""
     return (_HERE / f"{name}.sql").read_text()
 

@@ -31,7 +31,7 @@ EXAMPLE_SCENARIO_TYPE = "Gender"
 EXAMPLE_FACTOR = "gender"
 PREFIX_SIZE = 10_000
 COUNTRY_CAP = 10_000
-PUBLISHED_CAP = 39_000
+REPORT_CAP = 39_000
 PERIOD_CUT = dt.datetime(2018, 6, 1, tzinfo=dt.timezone.utc)
 SAMPLE_FRACTION = 0.1
 SEED = 42
@@ -113,7 +113,7 @@ def custom_factor_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def capped_country_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country report over at most the earliest 39,000 rows of each country."""
-    capped = sampling.earliest_per_group(_responses(spark, base_dir), "UserCountry3", PUBLISHED_CAP)
+    capped = sampling.earliest_per_group(_responses(spark, base_dir), "UserCountry3", REPORT_CAP)
     return prefs.country_preferences(capped, read_clusters(spark, base_dir))
 
 

@@ -1,9 +1,9 @@
-"""Each named query against its reference SQL run by DuckDB over the same tables."""
+"""Each named query against its expected-result SQL run by DuckDB over the same tables."""
 
 import duckdb
 import pytest
 
-from choicelab.operators.sql import available, reference_sql
+from choicelab.operators.sql import available, expected_sql
 from choicelab.plans import queries
 from tests.helpers import as_bag
 
@@ -21,10 +21,10 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", available())
-def test_query_matches_reference_sql(spark, tables, name):
+def test_query_matches_expected_sql(spark, tables, name):
     folder, con = tables
     got = getattr(queries, name)(spark, folder)
-    want = con.execute(reference_sql(name))
+    want = con.execute(expected_sql(name))
     cols = [d[0] for d in want.description]
     want_rows = want.fetchall()
     assert got.columns == cols
