@@ -109,14 +109,25 @@ def pair_panels(responses: DataFrame) -> DataFrame:
 
 
 def session_summary(responses: DataFrame, full_length: int = 13) -> DataFrame:
-    """Per game session: respondent, distinct scenarios, rows, completeness and time range."""
-    g = responses.groupBy("ExtendedSessionID").agg(
+    """Per game session: respondent, distinct scenarios, rows, completeness and time range.
+
+    Rows are first reduced per session and scenario, then per session, so distinct
+    scenarios are counted without holding a session's ids in one buffer, however
+    many rows a single session id collects.
+    """
+    per_scenario = responses.groupBy("ExtendedSessionID", "ResponseID").agg(
         F.max("UserID").alias("UserID"),
-        F.size(F.collect_set("ResponseID")).cast("bigint").alias("scenarios"),
         F.count("*").alias("rows"),
         F.min("submitted_at").alias("first_at"),
         F.max("submitted_at").alias("last_at"),
     )
+    g = per_scenario.groupBy("ExtendedSessionID").agg(
+        F.max("UserID").alias("UserID"),
+        F.count("ResponseID").alias("scenarios"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
     return g.select("ExtendedSessionID", "UserID", "scenarios", "rows",
                     (F.col("scenarios") >= full_length).alias("complete"), "first_at", "last_at")
 
