@@ -95,11 +95,12 @@ def pvalue_matrix(tests: DataFrame, factors: Sequence[str]) -> DataFrame:
     """
     spark = tests.sparkSession
     grid = spark.range(1).select(F.inline(_named_grid(factors)))
-    pv = tests.select("factor", "cluster_a", "cluster_b", "p_value")
-    both = pv.select("factor", F.col("cluster_a").alias("row_cluster"), F.col("cluster_b").alias("col_cluster"),
-                     "p_value").unionByName(
-        pv.select("factor", F.col("cluster_b").alias("row_cluster"), F.col("cluster_a").alias("col_cluster"),
-                  "p_value"))
+    # each pair fills two cells, (a, b) and (b, a); one pass emits both
+    cells = F.array(
+        F.struct(F.col("cluster_a").alias("row_cluster"), F.col("cluster_b").alias("col_cluster"), "p_value"),
+        F.struct(F.col("cluster_b").alias("row_cluster"), F.col("cluster_a").alias("col_cluster"), "p_value"),
+    )
+    both = tests.select("factor", F.inline(cells))
     joined = grid.join(both, ["factor", "row_cluster"], "left")
     cols = []
     for cid, name in sorted(CLUSTER_NAMES.items()):
