@@ -177,6 +177,18 @@ def preferences_by_political_band(spark: SparkSession, base_dir: str) -> DataFra
                                    ["political_band"])
 
 
+def preferences_by_scenario_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preference shares by the scenario's position in its session (1 to 13, else NULL).
+
+    Shows whether answers drift as a session goes on.
+    """
+    from choicelab.functions.codes import whole_code
+
+    order = whole_code("ScenarioOrder")
+    pos = F.when((order >= 1) & (order <= 13), order)
+    return prefs.group_preferences(_responses(spark, base_dir).withColumn("scenario_order", pos), ["scenario_order"])
+
+
 def spared_side_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per country, how often the left panel is the one spared, to check for a position bias.
 
