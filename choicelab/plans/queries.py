@@ -165,18 +165,29 @@ def preferences_by_education(spark: SparkSession, base_dir: str) -> DataFrame:
     return prefs.group_preferences(_responses(spark, base_dir).withColumn("education", edu), ["education"])
 
 
+def _slider_band(column: str):
+    """Fifth of a 0-to-1 slider: band ``b`` holds ``[b/5, (b+1)/5)``, 1 in the last band, else NULL."""
+    v = F.trim(F.col(column)).try_cast("double")
+    return F.when((v >= 0) & (v <= 1), F.least(F.floor(v * 5), F.lit(4)).cast("int"))
+
+
 def preferences_by_political_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Preference shares per fifth of the political slider (0 conservative to 1 progressive).
 
-    Band ``b`` holds slider values in ``[b/5, (b+1)/5)``, the value 1 in the last
-    band; values outside [0, 1] or unreadable are unstated (NULL band).
+    Values outside [0, 1] or unreadable are unstated (NULL band).
     """
-    v = F.trim(F.col("Review_political")).try_cast("double")
-    band = F.when((v >= 0) & (v <= 1), F.least(F.floor(v * 5), F.lit(4)).cast("int"))
+    band = _slider_band("Review_political")
     return prefs.group_preferences(_responses(spark, base_dir).withColumn("political_band", band),
                                    ["political_band"])
 
 
+def preferences_by_religiosity_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preference shares per fifth of the religiosity slider (0 not religious to 1 very religious)."""
+    band = _slider_band("Review_religious")
+    return prefs.group_preferences(_responses(spark, base_dir).withColumn("religiosity_band", band),
+                                   ["religiosity_band"])
+
+
 def preferences_by_scenario_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Preference shares by the scenario's position in its session (1 to 13, else NULL).
 
