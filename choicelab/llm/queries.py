@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .balanced_shards import assign_shards
+from .benchmark_leaks import find_leaks
 from .language_profiles import fit_profiles, identify_language
 from .quality_model import fit_quality, score_quality
+from .source_mixing import mix_sources
 from .toxic_terms import fit_lexicon, score_toxicity
+from .vector_search import nearest_vectors
 
 GOOD_QUALITY = 0.3
 TOXIC = 0.7
@@ -51,3 +55,27 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, lexicon).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "n_terms"
     )
+
+
+def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents sampled to flatter source, language and topic weights, each with its probability."""
+    sample = mix_sources(table(spark, sf_dir, "documents"))
+    return sample.select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts, equal texts together where they fit."""
+    return assign_shards(table(spark, sf_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each benchmark item found in each document, with its similarity and place."""
+    return find_leaks(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the highest inner product."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
