@@ -22,8 +22,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from .labelled import labelled_sample
 from .text_arrays import Block, find_words, text_blocks
 
 BUCKETS = 1 << 17
@@ -99,14 +99,12 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, rate: float
     return QualityModel((vectors @ (out[:, 1] - out[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit_quality(labelled: DataFrame, label: str = "quality", key: str = "doc_id", sample: int = SAMPLE) -> QualityModel:
-    """A model from about ``sample`` rows of ``labelled`` (``key``, ``text``, ``label``), chosen by a hash of the key."""
-    known = labelled.where(F.col(label).isin(0, 1))
-    share = min(1.0, sample / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64(F.col(key), F.lit("quality")), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = chosen.select(key, "text", F.col(label).cast("int").alias("label")).toArrow()
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", sample: int = SAMPLE) -> QualityModel:
+    """A model from about ``sample`` texts of ``docs`` that ``labels`` (``key``, ``label``) marks 0 or 1, up to half of them 0."""
+    known, _ = labelled_sample(docs, labels, label, {0: sample // 2, 1: sample // 2}, key)
+    rows = known.toArrow()
     rows = rows.sort_by([(key, "ascending")])
-    return train(rows["text"].combine_chunks(), rows["label"].to_numpy())
+    return train(rows["text"].combine_chunks(), rows[label].to_numpy())
 
 
 def score_texts(texts: pa.Array, model: QualityModel) -> np.ndarray:

@@ -33,16 +33,15 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_language(docs, profiles).select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
-    """Documents with a label, without those of the held-out fold."""
-    known = labels.where(F.col(label).isNotNull() & (fold("doc_id", folds) != held_out)).select("doc_id", label)
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def known_labels(spark: SparkSession, sf_dir: str, folds: int, held_out: int) -> DataFrame:
+    """The labels of documents outside the held-out fold."""
+    return table(spark, sf_dir, "labels").where(fold("doc_id", folds) != held_out)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every document, learned from labels outside fold 0 of 5."""
     docs = table(spark, sf_dir, "documents")
-    model = fit_quality(labelled_documents(docs, table(spark, sf_dir, "labels"), "quality", 5, 0))
+    model = fit_quality(docs, known_labels(spark, sf_dir, 5, 0))
     return score_quality(docs, model).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
     )
@@ -51,7 +50,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document, learned from labels outside fold 1 of 3."""
     docs = table(spark, sf_dir, "documents")
-    lexicon = fit_lexicon(labelled_documents(docs, table(spark, sf_dir, "labels"), "toxic", 3, 1))
+    lexicon = fit_lexicon(docs, known_labels(spark, sf_dir, 3, 1))
     return score_toxicity(docs, lexicon).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "n_terms"
     )

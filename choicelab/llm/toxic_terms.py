@@ -27,6 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .labelled import labelled_sample
+from .stored import stored
 from .text_arrays import Block, text_blocks
 
 SAMPLE_TOXIC = 4000
@@ -179,27 +181,23 @@ def score_texts(texts: pa.Array, automaton: Automaton) -> tuple[np.ndarray, np.n
     return (np.concatenate(scores), np.concatenate(counts)) if scores else (np.zeros(0), np.zeros(0, np.int64))
 
 
-def fit_lexicon(labelled: DataFrame, label: str = "toxic", key: str = "doc_id") -> Automaton:
-    """Learns the lexicon from labelled texts (``key``, ``text``, ``label``) and builds its automaton.
+def fit_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id") -> Automaton:
+    """Learns the lexicon from the texts of ``docs`` that ``labels`` (``key``, ``label``) marks and builds its automaton.
 
-    Reads about ``SAMPLE_TOXIC`` and ``SAMPLE_CLEAN`` texts of either label, chosen by
-    a hash of the key. A term must follow ``LEAST_CONTEXTS`` different words in toxic
-    texts, ``LEAST_RATIO`` times more often than in clean ones; the ``LEXICON_SIZE``
-    most used terms are kept.
+    Reads about ``SAMPLE_TOXIC`` and ``SAMPLE_CLEAN`` texts of either label. A term must
+    follow ``LEAST_CONTEXTS`` different words in toxic texts, ``LEAST_RATIO`` times more
+    often than it occurs in clean ones; the ``LEXICON_SIZE`` most used terms are kept.
     """
-    known = labelled.where(F.col(label).isin(0, 1) & F.col("text").isNotNull())
-    size = {r[label]: r["n"] for r in known.groupBy(label).agg(F.count("*").alias("n")).collect()}
-    if not size.get(1):
+    known, sampled = labelled_sample(docs, labels, label, {1: SAMPLE_TOXIC, 0: SAMPLE_CLEAN}, key)
+    if not sampled[1]:
         return build_automaton([], set())
-    ticket = F.pmod(F.xxhash64(F.col(key), F.lit("toxic")), F.lit(1 << 20)) / (1 << 20)
-    part = F.when(F.col(label) == 1, F.lit(SAMPLE_TOXIC / size[1])).otherwise(F.lit(SAMPLE_CLEAN / max(size.get(0, 0), 1)))
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
-    pairs = known.where(ticket < part).select(label, words.alias("w")).select(label, F.explode(F.arrays_zip(F.col("w").alias("word"), F.concat(F.array(F.lit("")), F.col("w")).alias("before"))).alias("p"))
-    seen = pairs.select(label, "p.*").where(F.col("word").isNotNull()).distinct()
-    counts = seen.groupBy("word").agg(F.sum(label).alias("toxic"), F.sum(1 - F.col(label)).alias("clean"))
-    sampled = {x: min(size.get(x, 0), most) for x, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))}
-    ratio = (F.col("toxic") / sampled[1]) / ((F.col("clean") + F.lit(0.2)) / max(sampled[0], 1))
-    best = counts.where((F.col("toxic") >= LEAST_CONTEXTS) & (ratio >= LEAST_RATIO)).orderBy(F.desc("toxic"), "word").limit(LEXICON_SIZE)
+    words = known.select(label, F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)).alias("w"))
+    pairs = F.arrays_zip(F.col("w").alias("word"), F.concat(F.array(F.lit("")), F.col("w")).alias("before"))
+    contexts = words.where(F.col(label) == 1).select(F.inline(pairs)).where("word IS NOT NULL").distinct()
+    toxic = contexts.groupBy("word").agg(F.count("*").alias("toxic"))
+    clean = stored(words.where(F.col(label) == 0).select(F.explode("w").alias("word")).groupBy("word").agg(F.count("*").alias("clean")), "clean-words")
+    ratio = (F.col("toxic") / sampled[1]) / ((F.coalesce("clean", F.lit(0)) + 0.2) / max(sampled[0], 1))
+    best = toxic.where(F.col("toxic") >= LEAST_CONTEXTS).join(clean, "word", "left").where(ratio >= LEAST_RATIO).orderBy(F.desc("toxic"), "word").limit(LEXICON_SIZE)
     terms = [r["word"] for r in best.collect()]
     tolerant = {t for t in terms if len(t) >= LEAST_TOLERANT}
     trial = build_automaton(terms, tolerant)
@@ -210,7 +208,7 @@ def fit_lexicon(labelled: DataFrame, label: str = "toxic", key: str = "doc_id")
                 *_, term, errors = find_terms(block, trial)
                 yield pa.RecordBatch.from_arrays([pa.array(np.unique(term[errors > 0]).astype(np.int32))], names=["term"])
 
-    usual = counts.where((F.col("clean") > 0) & ~F.col("word").isin(terms)).select("word")
+    usual = clean.where(~F.col("word").isin(terms)).select("word")
     risky = {terms[r["term"]] for r in usual.mapInArrow(near, "term int").distinct().collect()}
     return build_automaton(terms, tolerant - risky)
 
