@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from .balanced_shards import assign_shards
 from .benchmark_leaks import find_leaks
 from .language_profiles import fit_profiles, identify_language
+from .near_copies import group_near_copies
 from .quality_model import fit_quality, score_quality
 from .source_mixing import mix_sources
 from .toxic_terms import fit_lexicon, score_toxicity
 from .vector_search import nearest_vectors
+from .web_archive import read_records, write_archives
 
 GOOD_QUALITY = 0.3
 TOXIC = 0.7
@@ -78,3 +80,15 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 20, the 20 others with the highest inner product."""
     vectors = table(spark, sf_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page written to web archives and read back; payload facts of revisits come from the index."""
+    index = write_archives(table(spark, sf_dir, "pages"))
+    read = read_records(index).select("page_id", "record_type", "refers_to", "payload_digest", F.octet_length("payload").cast("long").alias("stored_bytes"))
+    return read.join(index.select("page_id", "payload_bytes"), "page_id").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "stored_bytes")
+
+
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return group_near_copies(table(spark, sf_dir, "documents"))
