@@ -103,7 +103,7 @@ def join_trees(p: Node, q: Node, sets: list[np.ndarray], groups: Groups) -> None
         elif not p.kids and not q.kids:
             if is_linked(sets[p.items[0]], sets[q.items[0]]):
                 groups.join(p.items[0], q.items[0])
-        elif len(p.items) >= len(q.items):
+        elif p.kids and (not q.kids or len(p.items) >= len(q.items)):
             pairs += [(a, q) for a in p.kids]
         else:
             pairs += [(p, b) for b in q.kids]
