@@ -127,3 +127,13 @@ def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id") ->
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, "text").mapInArrow(score, f"`{key}` {kind}, score double")
+
+
+def keep_quality(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, all columns kept; texts are scored in place."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(score_texts(batch["text"], model) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

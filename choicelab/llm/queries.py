@@ -10,6 +10,7 @@ from .benchmark_leaks import find_leaks
 from .language_profiles import fit_profiles, identify_language
 from .near_copies import group_near_copies
 from .quality_model import fit_quality, score_quality
+from .repeated_passages import remove_repeats
 from .source_mixing import mix_sources
 from .toxic_terms import fit_lexicon, score_toxicity
 from .vector_search import nearest_vectors
@@ -92,3 +93,12 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return group_near_copies(table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when every repeated string of 400 bytes is removed, and a digest of the rest."""
+    cut = remove_repeats(table(spark, sf_dir, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
