@@ -2,7 +2,7 @@
 
 Documents with equal texts are linked. Balanced label propagation starts from a hash
 of the key and then, round by round, moves members of a group to the shard where most
-of the group already is, as far as that shard has room. Groups that fit end up whole;
+of the group already is, as far as that shard has room or others leave it in exchange. Groups that fit end up whole;
 one larger than a shard's room is spread over several. Documents without a link fill
 the seats left over, so that the row counts of any two shards differ by at most one.
 
@@ -22,32 +22,47 @@ from pyspark.sql import functions as F
 from .stored import numbered, stored
 
 SHARDS = 16
-ROUNDS = 3
+ROUNDS = 5
 FINE = 1 << 20
 
 
-def _room(cells: DataFrame, seats: list[int]) -> list[int]:
-    """Free seats of each shard, not counting unlinked documents."""
-    load = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    return [max(0, most - load.get(s, 0)) for s, most in enumerate(seats)]
+def move_limits(wanted: dict[tuple[int, int], int], room: list[int]) -> list[int]:
+    """How many documents may move from shard ``a`` to ``b``, at place ``a * shards + b``.
+
+    As many as want to come the other way, so that sizes stay as they are, and a share
+    of the free seats of ``b``.
+    """
+    shards = len(room)
+    limits = [0] * (shards * shards)
+    for b in range(shards):
+        left = {a: wanted.get((a, b), 0) - min(wanted.get((a, b), 0), wanted.get((b, a), 0)) for a in range(shards)}
+        free, total = room[b], sum(left.values())
+        for a in range(shards):
+            share = min(left[a], -(-free * left[a] // total) if total else 0)
+            limits[a * shards + b] = wanted.get((a, b), 0) - left[a] + share
+            free, total = free - share, total - left[a]
+    return limits
 
 
 def propagate(cells: DataFrame, seats: list[int], slices: int) -> DataFrame:
-    """One round: members of each group (``group``, ``shard``, ``n``) move to its fullest shard while there is room.
+    """One round: members of each group (``group``, ``shard``, ``n``) move to its fullest shard within the limits.
 
-    A shard's room is shared out over ``slices`` of the groups, so that no task ranks
-    all moves into a shard; small moves go first, so that few groups are split.
+    Limits are shared out over ``slices`` of the groups, so that no task ranks all moves
+    between two shards; small moves go first, so that few groups are split.
     """
-    room = F.element_at(F.array(*[F.lit(r) for r in _room(cells, seats)]), F.col("to") + 1) / slices
-    tie = F.xxhash64("group", "shard")
-    best = cells.groupBy("group").agg(F.max_by("shard", F.struct("n", tie)).alias("to"))
-    moves = cells.join(best, "group").withColumn("slice", F.pmod(F.xxhash64("group"), F.lit(slices)))
-    wanted = F.when(F.col("shard") != F.col("to"), F.col("n")).otherwise(0)
-    queue = Window.partitionBy("to", "slice").orderBy("n", "group", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = F.coalesce(F.sum(wanted).over(queue), F.lit(0))
-    moved = moves.withColumn("moved", F.greatest(F.lit(0), F.least(wanted, F.floor(room - ahead))).cast("long"))
+    load = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+    room = [max(0, most - load.get(s, 0)) for s, most in enumerate(seats)]
+    best = cells.groupBy("group").agg(F.max_by("shard", F.struct("n", F.xxhash64("group", "shard"))).alias("to"))
+    aimed = stored(cells.join(best, "group"), "shard-moves")
+    moves = aimed.where("shard <> to")
+    wanted = {(r["shard"], r["to"]): r["n"] for r in moves.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()}
+    limit = F.element_at(F.array(*[F.lit(x) for x in move_limits(wanted, room)]), F.col("shard") * len(seats) + F.col("to") + 1)
+    queue = Window.partitionBy("shard", "to", "slice").orderBy("n", "group").rowsBetween(Window.unboundedPreceding, -1)
+    queued = moves.withColumn("slice", F.pmod(F.xxhash64("group"), F.lit(slices))).withColumn("ahead", F.coalesce(F.sum("n").over(queue), F.lit(0)))
+    moved = queued.withColumn("moved", F.greatest(F.lit(0), F.least("n", F.floor(limit / slices) - F.col("ahead"))).cast("long"))
     split = F.array(F.struct(F.col("shard"), (F.col("n") - F.col("moved")).alias("n")), F.struct(F.col("to").alias("shard"), F.col("moved").alias("n")))
-    return moved.select("group", F.inline(split)).where("n > 0").groupBy("group", "shard").agg(F.sum("n").alias("n"))
+    after = moved.select("group", F.inline(split)).where("n > 0").unionByName(aimed.where("shard = to").select("group", "shard", "n"))
+    return after.groupBy("group", "shard").agg(F.sum("n").alias("n"))
 
 
 def assign_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
@@ -57,7 +72,7 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", shar
     facts = stored(facts.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")), "shard-facts")
     total = facts.count()
     seats = [total // shards + (s < total % shards) for s in range(shards)]
-    slices = max(4, total // (shards * 100_000))
+    slices = max(1, total // (shards * shards * 100_000))
 
     cells = facts.groupBy("group", "shard").agg(F.count("*").alias("n"))
     linked = cells.groupBy("group").agg(F.sum("n").alias("members")).where("members > 1")

@@ -84,10 +84,9 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every page written to web archives and read back; payload facts of revisits come from the index."""
-    index = write_archives(table(spark, sf_dir, "pages"))
-    read = read_records(index).select("page_id", "record_type", "refers_to", "payload_digest", F.octet_length("payload").cast("long").alias("stored_bytes"))
-    return read.join(index.select("page_id", "payload_bytes"), "page_id").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "stored_bytes")
+    """Every page written to web archives and read back by its index."""
+    read = read_records(write_archives(table(spark, sf_dir, "pages")))
+    return read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

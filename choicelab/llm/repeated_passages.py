@@ -89,11 +89,12 @@ def match_rows(rows: DataFrame, step: str) -> tuple[DataFrame, DataFrame]:
     """Splits rows with a shared anchor: stretches that occur twice, and one row of each stretch to compare further.
 
     The second part has the rows whose anchor has several surroundings; ``known``
-    marks those that need no answer of their own.
+    marks those that need no answer of their own. Counts are stored before they are
+    joined back, so that Spark can split the rows of a very frequent anchor.
     """
     keys = rows.groupBy("key").agg(F.count("*").alias("n"), (F.min("span") < F.max("span")).alias("mixed")).where("n > 1").drop("n")
-    shared = stored(rows.join(keys, "key"), f"{step}-shared")
-    spans = shared.groupBy("key", "span").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(rows.join(stored(keys, f"{step}-keys"), "key"), f"{step}-shared")
+    spans = stored(shared.groupBy("key", "span").agg(F.count("*").alias("n")).where("n > 1"), f"{step}-spans")
     counted = shared.join(spans, ["key", "span"], "left")
     covered = counted.where("n IS NOT NULL AND NOT known").select("id", F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end"))
     left = counted.where("mixed").withColumn("known", F.col("known") | F.col("n").isNotNull()).drop("n", "mixed")

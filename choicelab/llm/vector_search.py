@@ -10,7 +10,7 @@ approximate.
 Queries go to the tasks in parts of at most ``QUERIES_PER_PASS``, each one pass over the
 vectors; each task returns its own k best a query, and the best of those are ranked.
 
-Edge cases: vectors that are NULL, empty, or hold NULL, NaN or infinite components take
+Edge cases: vectors without an id, and vectors that are NULL, empty, or hold NULL, NaN or infinite components take
 no part, as query or candidate. Vectors with another number of dimensions than a query
 are no candidates for it. Ties go to the smaller id; equal vectors all compete. With
 fewer than k candidates all are returned.
@@ -92,7 +92,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
 
     Scores are exact while they stay below 2**53.
     """
-    cast = lambda df: df.select(F.col(key).cast("long").alias("id"), whole_components(F.col(vector)).alias("v")).where("v IS NOT NULL")
+    cast = lambda df: df.select(F.col(key).cast("long").alias("id"), whole_components(F.col(vector)).alias("v")).where("id IS NOT NULL AND v IS NOT NULL")
     candidates, asked = cast(vectors), cast(queries)
     parts = max(1, -(-asked.count() // QUERIES_PER_PASS))
     passes = []

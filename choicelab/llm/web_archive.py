@@ -12,7 +12,8 @@ that refer to it.
 
 Edge cases: a NULL page body is an empty payload. NULL URLs are written as an empty
 target URI. Equal payloads below the bound are all responses. Line breaks in a URL are
-percent-encoded, so they can't end the header. Page ids are unique.
+percent-encoded, so they can't end the header. Page ids are unique; a page whose id is
+NULL gets a record without a number.
 
 Archives go to the shared checkpoint folder through Arrow's file systems, which open
 local, HDFS and object-store paths alike.
@@ -50,14 +51,14 @@ def record_roles(pages: DataFrame) -> DataFrame:
     return facts.join(last, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
 
 
-def pack_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def pack_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One compressed WARC record; a revisit leaves its payload out."""
     target = (url or "").replace("\r", "%0D").replace("\n", "%0A")
-    kind = "response" if refers_to is None else "revisit"
+    kind, number = "response" if refers_to is None else "revisit", "" if page_id is None else page_id
     head = [
         "WARC/1.1",
         f"WARC-Type: {kind}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: <urn:page:{number}>",
         f"WARC-Target-URI: {target}",
         f"WARC-Payload-Digest: sha1:{digest}",
         "Content-Type: text/html; charset=utf-8",
@@ -77,6 +78,12 @@ def unpack_record(packed: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[: int(fields["Content-Length"])]
 
 
+def record_number(urn: str) -> int | None:
+    """The page id in a record id, or None if it has none."""
+    digits = urn.removeprefix("<urn:page:").removesuffix(">")
+    return int(digits) if digits else None
+
+
 def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Writes a record for each row of ``pages`` (``page_id``, ``url``, ``html``) and returns the index."""
     folder = folder or run_folder(pages.sparkSession, "archives")
@@ -109,16 +116,16 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """Reads the records of the given index rows (``file``, ``offset``, ``length``): header facts and ``payload``.
+    """Reads the records of the given index rows: header facts, ``payload``, and the index's ``payload_bytes``.
 
     Rows of one stretch of a file meet in one task, which reads neighbouring ranges at once.
     """
     stretch = F.floor(F.col("offset") / (8 * READ))
-    ranges = index.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions("file", "offset")
+    ranges = index.select("file", "offset", "length", "payload_bytes").repartition("file", stretch).sortWithinPartitions("file", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files, offsets, lengths = (batch[c].to_pylist() for c in ("file", "offset", "length"))
+            files, offsets, lengths, sizes = (batch[c].to_pylist() for c in ("file", "offset", "length", "payload_bytes"))
             first = 0
             while first < len(files):
                 last, end = first, offsets[first] + lengths[first]
@@ -133,10 +140,9 @@ def read_records(index: DataFrame) -> DataFrame:
                 for i in range(first, last + 1):
                     at = offsets[i] - offsets[first]
                     fields, payload = unpack_record(data[at : at + lengths[i]])
-                    number = lambda name: int(fields[name].rsplit(":", 1)[1].rstrip(">")) if name in fields else None
-                    found.append((number("WARC-Record-ID"), fields["WARC-Target-URI"], fields["WARC-Type"], number("WARC-Refers-To"), fields["WARC-Payload-Digest"].removeprefix("sha1:"), payload.decode()))
-                kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string()]
-                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*found), kinds)], names=["page_id", "url", "record_type", "refers_to", "payload_digest", "payload"])
+                    found.append((record_number(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], fields["WARC-Type"], record_number(fields.get("WARC-Refers-To", "")), fields["WARC-Payload-Digest"].removeprefix("sha1:"), payload.decode(), sizes[i]))
+                kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*found), kinds)], names=["page_id", "url", "record_type", "refers_to", "payload_digest", "payload", "payload_bytes"])
                 first = last + 1
 
-    return ranges.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload string")
+    return ranges.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload string, payload_bytes long")
