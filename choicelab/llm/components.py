@@ -17,20 +17,19 @@ def connected_components(edges: DataFrame, most_rounds: int = 50) -> DataFrame:
     number of rounds grows with the logarithm of the longest chain. Nodes without an
     edge to another node are not returned.
     """
-    now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    now, before = stored(now, "links-0"), None
+    now = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links-0")
     for i in range(1, most_rounds + 1):
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-        wide = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        wide = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = wide.groupBy("a").agg(F.min("b").alias("m"))
-        near = wide.join(least, "a")
-        now = near.select("a", F.col("m").alias("b")).unionByName(near.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct()
-        now = stored(now, f"links-{i}")
-        mark = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == before:
+        ends = F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))
+        now = stored(wide.join(least, "a").select(F.inline(ends)).where("a > b").distinct(), f"links-{i}")
+        # Done when every node has one link, and to a node that has none of its own.
+        links = now.groupBy("a").agg(F.count("*").alias("n"), F.lit(0).alias("inner"))
+        inner = now.select(F.col("b").alias("a"), F.lit(0).alias("n"), F.lit(1).alias("inner"))
+        if links.unionByName(inner).groupBy("a").agg(F.max("n").alias("n"), F.max("inner").alias("inner")).where("n > 1 OR (n = 1 AND inner = 1)").isEmpty():
             break
-        before = mark
     else:
         raise RuntimeError(f"components did not settle in {most_rounds} rounds")
     return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

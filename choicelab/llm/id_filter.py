@@ -1,0 +1,37 @@
+"""Passes over rows that a join would drop, before it shuffles them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MOST_BITS = 1 << 27
+BUCKET_BITS = 1 << 15
+
+
+def likely_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids``, and a few others; join with ``ids`` to drop those.
+
+    ``ids`` are marked in a bitmap of 16 bits an id and at most ``MOST_BITS`` bits (16 MB),
+    which goes to every task. With more ids than that the bitmap drops fewer rows, but
+    never one that belongs.
+    """
+    bits = max(BUCKET_BITS, min(MOST_BITS, 1 << (16 * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64("id"), F.lit(bits))
+    marks = ids.select((place + 1).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("marks"))
+    bitmap = np.zeros((bits // BUCKET_BITS, BUCKET_BITS // 8), dtype=np.uint8)
+    for r in marks.collect():
+        bitmap[r["n"] - 1] = np.frombuffer(r["marks"], dtype=np.uint8)
+    bitmap = bitmap.ravel()
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["_place"].to_numpy()
+            found = (bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1
+            yield batch.drop_columns("_place").filter(pa.array(found.astype(bool)))
+
+    return rows.withColumn("_place", place).mapInArrow(keep, rows.schema)

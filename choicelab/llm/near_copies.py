@@ -10,9 +10,9 @@ or more; a group is everything reachable by links. The work has three parts:
    however many share a key, and only picks what to compare: similar sets end up in
    different families with a chance below one in 10**12, as for colliding hashes.
 2. Within a family the sets are joined exactly by signature trees.
-3. Families larger than a block are compared in blocks: neighbouring blocks first, then
-   whatever is outside the largest group against all blocks. No task gets more than
-   two blocks.
+3. Families larger than a block are compared in blocks: each with the first block, then
+   whatever is outside that block's largest group with all blocks. No task gets more
+   than two blocks.
 
 Edge cases: NULL, empty and wordless texts have no runs and link with nothing, not even
 each other. A text of fewer than five words has all its words as its one run. Repeated
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .id_filter import likely_rows
 from .signature_tree import PERCENT, Groups, build_tree, join_trees
 from .stored import stored
 from .text_arrays import BASE, FOLD, mixed, shingle_sets, text_blocks
@@ -83,21 +84,42 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["id"], batch["family"], pa.array(found, pa.list_(pa.int64()))], names=["id", "family", "runs"])
 
 
-def _link(table: pa.Table) -> pa.Table:
-    """Ties each set of a group to the first of its component; side 0 is compared with side 1, or with itself if alone."""
-    ids = table["id"].to_pylist()
+def _groups(table: pa.Table) -> tuple[list[int], list[np.ndarray], list[list[int]], Groups]:
+    """Ids and sets of a group's rows, the rows of side 0 and 1, and the rows joined by what is known of their components."""
     sets = [np.asarray(x.values).view(np.uint64) for x in table["runs"].combine_chunks()]
     known: dict[int, int] = {}
     groups = Groups([known.setdefault(c, i) for i, c in enumerate(table["component"].to_pylist())])
     sides = [[i for i, s in enumerate(table["side"].to_pylist()) if s == side] for side in (0, 1)]
-    trees = [build_tree(sets, items) for items in sides if items]
-    join_trees(trees[0], trees[-1], sets, groups)
+    return table["id"].to_pylist(), sets, sides, groups
+
+
+def _ties(ids: list[int], groups: Groups, main: int) -> pa.Table:
+    """Each id with the smallest id of its component, and whether row ``main`` is in that component."""
     first: dict[int, int] = {}
-    for i, own in enumerate(ids):
-        root = groups.find(i)
+    roots = [groups.find(i) for i in range(len(ids))]
+    for root, own in zip(roots, ids):
         first[root] = min(first.get(root, own), own)
-    ties = [first[groups.find(i)] for i in range(len(ids))]
-    return pa.table({"a": pa.array(ids, pa.int64()), "b": pa.array(ties, pa.int64())})
+    return pa.table({"a": pa.array(ids, pa.int64()), "b": pa.array([first[r] for r in roots], pa.int64()), "main": pa.array([r == roots[main] for r in roots])})
+
+
+def _link_block(table: pa.Table) -> pa.Table:
+    """Links a block of a family (side 0) within itself and to the family's first block (side 1), if that is another."""
+    ids, sets, (own, first), groups = _groups(table)
+    trees = [build_tree(sets, items) for items in (first, own) if items]
+    join_trees(trees[0], trees[0], sets, groups)
+    roots = [groups.find(i) for i in first or own]
+    main = max(set(roots), key=lambda r: (roots.count(r), -ids[r]))
+    if len(trees) > 1:
+        join_trees(trees[1], trees[1], sets, groups)
+        join_trees(trees[1], trees[0], sets, groups)
+    return _ties(ids, groups, main)
+
+
+def _link_rest(table: pa.Table) -> pa.Table:
+    """Links sets outside a family's main component (side 0) to any block of the family (side 1)."""
+    ids, sets, sides, groups = _groups(table)
+    join_trees(build_tree(sets, sides[0]), build_tree(sets, sides[1]), sets, groups)
+    return _ties(ids, groups, 0)
 
 
 def candidate_families(classes: DataFrame) -> DataFrame:
@@ -115,32 +137,34 @@ def candidate_families(classes: DataFrame) -> DataFrame:
 
 
 def link_families(sets: DataFrame) -> DataFrame:
-    """Components of the linked sets (``id``, ``family``, ``runs``) within each family."""
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    sizes = sets.groupBy("family").agg(F.count("*").alias("size")).withColumn("blocks", blocks)
+    """``id`` and ``component`` of the sets (``id``, ``family``, ``runs``) after linking those of each family."""
+    sizes = sets.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")).cast("int")
     placed = stored(sets.join(sizes, "family").withColumn("block", own), "family-sets")
-    schema = "a long, b long"
-    both = F.when(F.col("blocks") > 1, F.array("block", F.pmod(F.col("block") + 1, F.col("blocks")))).otherwise(F.array("block"))
-    chained = placed.withColumn("part", F.explode(F.array_distinct(both))).select("family", "part", "id", "runs", F.col("id").alias("component"), F.lit(0).alias("side"))
-    ties = stored(chained.groupBy("family", "part").applyInArrow(_link, schema), "family-ties")
-    found = connected_components(ties)
+    columns = ["family", "part", "block", "id", "runs", "component", "side"]
+    schema = "a long, b long, main boolean"
+    spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
+    alone = placed.withColumns({"part": F.lit(0), "component": F.col("id"), "side": F.lit(0)})
+    beside = placed.where("blocks > 1 AND block = 0").withColumns({"part": F.lit(0), "component": F.col("id"), "side": F.lit(1)}).withColumn("block", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)))
+    ties = alone.select(columns).unionByName(beside.select(columns)).groupBy("family", "block").applyInArrow(_link_block, schema)
+    ties = stored(ties, "family-ties")
     large = placed.where("blocks > 1")
     if large.isEmpty():
-        return found
-    known = large.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    groups = known.groupBy("family", "component").agg(F.count("*").alias("n"))
-    main = groups.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
-    main = main.where("all > most").withColumn("parts", F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int"))
-    known = known.join(main.select("family", "main", "parts"), "family")
+        return ties.select(F.col("a").alias("id"), F.col("b").alias("component"))
+
+    known = large.join(ties.groupBy("a").agg(F.max("main").alias("main"), F.min("b").alias("b")), F.col("id") == F.col("a"))
+    known = known.withColumn("component", F.when(F.col("main"), F.col("family")).otherwise(-1 - F.col("id")))
+    parts = known.where("NOT main").groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    known = stored(known.join(parts, "family"), "family-known")
     part = F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts")).cast("int")
-    spread = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    columns = ["family", "part", "block", "id", "runs", "component", "side"]
-    outside = known.where("component <> main").withColumn("part", part).withColumn("block", spread(F.col("blocks"))).withColumn("side", F.lit(0))
-    everyone = known.withColumn("part", spread(F.col("parts"))).withColumn("side", F.lit(1))
-    rest = outside.select(columns).unionByName(everyone.select(columns)).groupBy("family", "part", "block").applyInArrow(_link, schema)
-    return connected_components(ties.unionByName(stored(rest, "family-rest")))
+    outside = known.where("NOT main").withColumns({"part": part, "block": spread("blocks"), "side": F.lit(0)})
+    everyone = known.withColumns({"part": spread("parts"), "side": F.lit(1)})
+    rest = outside.select(columns).unionByName(everyone.select(columns)).groupBy("family", "part", "block").applyInArrow(_link_rest, schema)
+    whole = placed.where("blocks = 1").select("id")
+    done = ties.join(whole, F.col("a") == F.col("id"), "left_semi").select(F.col("a").alias("id"), F.col("b").alias("component"))
+    crowded = ties.join(whole, F.col("a") == F.col("id"), "left_anti")
+    return done.unionByName(connected_components(crowded.unionByName(rest).select("a", "b")))
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -152,6 +176,6 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     whole = stored(whole, "copy-members")
     repeats = whole.where("first <> id").select("id")
     families = stored(candidate_families(facts.where("n > 0").join(repeats, "id", "left_anti")), "copy-families")
-    sets = texts.join(families, "id").mapInArrow(_sets, "id long, family long, runs array<long>")
+    sets = likely_rows(texts, families).join(families, "id").mapInArrow(_sets, "id long, family long, runs array<long>")
     linked = link_families(sets).select(F.col("id").alias("first"), "component")
     return whole.join(linked, "first", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))

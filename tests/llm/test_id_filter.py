@@ -1,0 +1,13 @@
+"""The bitmap that passes over rows before a join."""
+
+from choicelab.llm.id_filter import likely_rows
+
+
+def test_no_row_that_belongs_is_dropped(spark):
+    rows = spark.range(-500, 50_000).selectExpr("id", "'x' AS text")
+    for step in (1, 37, 60_000):
+        ids = spark.range(-500, 50_000, step)
+        kept = likely_rows(rows, ids)
+        assert kept.join(ids, "id").count() == ids.count()
+        assert step == 1 or kept.count() < 0.2 * rows.count()
+    assert likely_rows(rows, ids.limit(0)).count() == likely_rows(rows.limit(0), ids).count() == 0
