@@ -66,16 +66,17 @@ def bootstrap_preference_intervals(
     replicate every respondent of a country gets an independent Poisson(1) weight
     from a hash of the seed, replicate, country and respondent. That needs no
     group to be held in one place: each respondent's counts are weighted where they
-    are, and the weighted sums per country, factor and replicate are aggregated
-    partially before the shuffle.
+    are, and the weighted sums per country and replicate are aggregated partially
+    before the shuffle. Weights stop at 12, which one draw in 10**10 would exceed.
+    A listed country without eligible responses has ``n`` 0 and no interval.
     """
     per_user = responses.where(F.col(COUNTRY).isNotNull()).groupBy(COUNTRY, "UserID").agg(*count_columns(factors))
-    long = to_long(per_user, [COUNTRY, "UserID"], factors).where(F.col("n") > 0)
-    reps = long.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
+    counted = [f"{c}_{f.name}" for f in factors for c in ("k", "n")]
+    reps = per_user.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
     w = poisson1(unit_uniform(F.lit(seed), F.col("b"), F.col(COUNTRY), F.col("UserID")))
-    sums = reps.withColumn("w", w).groupBy(COUNTRY, "factor", "b").agg(
-        F.sum(F.col("w") * F.col("k")).alias("wk"), F.sum(F.col("w") * F.col("n")).alias("wn")
-    )
+    weighted = reps.withColumn("w", w).groupBy(COUNTRY, "b").agg(*[F.sum(F.col("w") * F.col(c)).alias(c) for c in counted])
+    sums = to_long(weighted, [COUNTRY, "b"], factors).withColumnsRenamed({"k": "wk", "n": "wn"})
+    long = to_long(per_user, [COUNTRY, "UserID"], factors).where(F.col("n") > 0)
     alpha = (1.0 - level) / 2.0
     shares = sums.select(COUNTRY, "factor", F.try_divide(F.col("wk").cast("double"), F.col("wn")).alias("pb"))
     bounds = shares.groupBy(COUNTRY, "factor").agg(
@@ -84,8 +85,10 @@ def bootstrap_preference_intervals(
     )
     point = with_share(long.groupBy(COUNTRY, "factor").agg(F.sum("k").alias("k"), F.sum("n").alias("n")))
     stats = point.join(bounds, [COUNTRY, "factor"], "left").withColumnRenamed(COUNTRY, "ISO3")
-    listed = countries.select("ISO3")
-    return listed.join(stats, "ISO3").select(
-        "ISO3", "factor", F.col("k").cast("bigint").alias("k"), F.col("n").cast("bigint").alias("n"), "p",
-        F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"), "replicates",
+    names = F.explode(F.array(*[F.lit(f.name) for f in factors])).alias("factor")
+    listed = countries.select("ISO3").where(F.col("ISO3").isNotNull()).distinct().select("ISO3", names)
+    return listed.join(stats, ["ISO3", "factor"], "left").select(
+        "ISO3", "factor", F.coalesce(F.col("k"), F.lit(0)).cast("bigint").alias("k"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "p",
+        F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"), F.coalesce("replicates", F.lit(0)).alias("replicates"),
     )

@@ -86,10 +86,10 @@ def distinct_users_by_country(responses: DataFrame) -> DataFrame:
     return responses.groupBy("UserCountry3").agg(F.count_distinct("UserID").alias("users"))
 
 
-def approx_distinct_users_by_country(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct respondents per country with a mergeable HyperLogLog++ sketch."""
+def approx_distinct_users_by_country(responses: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Approximate distinct respondents per country with a mergeable HyperLogLog sketch, near exact for small groups."""
     return responses.groupBy("UserCountry3").agg(
-        F.approx_count_distinct("UserID", rsd).cast("bigint").alias("users_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("UserID", log_registers)), F.lit(0)).cast("bigint").alias("users_estimate")
     )
 
 

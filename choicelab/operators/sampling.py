@@ -12,49 +12,48 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from choicelab.functions.numeric import unit_uniform
+from choicelab.plans.workspace import run_folder
 
 # Order of "first" rows: answer time, then scenario id, then the panel's side as text.
 ARRIVAL_ORDER = ("submitted_at", "ResponseID", "LeftHand")
+MICROS = 1_000_000
 
 
 def limit_rows(responses: DataFrame, size: int, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The first ``size`` rows in a fixed order (a top-k, not a full sort)."""
+    """The first ``size`` rows in a fixed order, found without sorting or gathering them.
+
+    Rows are counted by day, then by second within the boundary day. The result is a
+    filter on time that reaches the scan, and a ranking of each second by itself.
+    """
     if size < 0:
         raise ValueError("size must be non-negative")
-    return responses.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(size)
-
-
-def _file_position(df: DataFrame) -> list[Column] | None:
-    """Columns naming each row's place in its Parquet file, when the frame reads one."""
-    cols = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    try:
-        df.select(*cols).schema
-    except AnalysisException:
-        return None
-    return cols
+    if size == 0:
+        return responses.limit(0)
+    keyed = responses.withColumn("_all", F.lit(0))
+    cut = _boundaries(keyed, "_all", size, order[0]).first()
+    if cut is None:
+        return responses
+    time = F.col(order[0])
+    upto = responses.where(time.isNull() | (time < F.timestamp_micros(F.lit((cut["cut"] + 1) * MICROS))))
+    return _within_boundary(upto.withColumns({"cut": F.lit(cut["cut"]), "left": F.lit(cut["left"])}), [], order).select(responses.columns)
 
 
 def row_sample(responses: DataFrame, fraction: float = 0.1, seed: int = 0,
                key: Sequence[str] = ("ResponseID", "LeftHand")) -> DataFrame:
     """Keep each row independently with probability ``fraction``, repeatably.
 
-    Identical copies of a row must be decided independently, so the hash that
-    decides needs something that tells copies apart. Rows read from Parquet carry
-    their file name and position in the file, which gives a map-only sample with no
-    shuffle. Other frames number the copies of each ``key`` first (a shuffle by
-    ``key``, a handful of rows each). Neither depends on partitioning.
+    A row is decided by a hash of the seed, its ``key`` and the number of its copy
+    among rows of that key, so neither files nor partitions matter and identical
+    copies are decided independently. Numbering the copies takes a shuffle by
+    ``key``, a handful of rows each.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be within [0, 1]")
-    position = _file_position(responses)
-    if position is not None:
-        return responses.where(unit_uniform(F.lit(seed), *position) < F.lit(fraction))
     w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in responses.columns])
     numbered = responses.withColumn("_copy", F.row_number().over(w))
     u = unit_uniform(F.lit(seed), *[F.col(c) for c in key], F.col("_copy"))
@@ -108,54 +107,63 @@ def weighted_resample(units: DataFrame, seed: int = 0, per_unit: bool = False) -
     return sized.groupBy("cluster", "factor").applyInPandas(_multinomial_draws(seed, "_size"), _DRAW_SCHEMA)
 
 
+def _second(time_col: str) -> Column:
+    """Whole seconds since 1970, before all others when the time is missing."""
+    return F.coalesce(F.floor(F.unix_micros(F.col(time_col)) / F.lit(MICROS)), F.lit(-(1 << 40)))
+
+
+def _boundaries(df: DataFrame, group: str, cap: int, time_col: str) -> DataFrame:
+    """For each group with more than ``cap`` rows, the second ``cut`` in which row ``cap`` falls and how many rows are ``left`` for it.
+
+    The table has at most a row a group and is stored, so that Spark knows its size
+    when it picks a join.
+    """
+
+    def crossing(counts: DataFrame, bucket: str, quota: Column) -> DataFrame:
+        w = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
+        summed = counts.withColumn("_upto", F.sum("cnt").over(w))
+        first = F.min_by(F.struct(F.col(bucket).alias("cut"), (quota - F.col("_upto") + F.col("cnt")).alias("left")), bucket)
+        return summed.where(F.col("_upto") > quota).groupBy(group).agg(first.alias("b")).select(group, "b.*")
+
+    day = F.floor(F.col("_sec") / 86_400)
+    keyed = df.select(group, _second(time_col).alias("_sec"))
+    days = crossing(keyed.groupBy(group, day.alias("_day")).agg(F.count("*").alias("cnt")), "_day", F.lit(cap))
+    days = _small_table(days.select(group, F.col("cut").alias("_day"), F.col("left").alias("_quota")))
+    seconds = keyed.join(days, group).where(day == F.col("_day")).groupBy(group, "_sec", "_quota").agg(F.count("*").alias("cnt"))
+    # Row number _quota of the boundary day may end a second exactly; the next one then has nothing left.
+    return _small_table(crossing(seconds, "_sec", F.col("_quota")))
+
+
+def _small_table(df: DataFrame) -> DataFrame:
+    folder = run_folder(df.sparkSession, "boundaries")
+    df.coalesce(1).write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _within_boundary(tagged: DataFrame, group: list[str], order: Sequence[str]) -> DataFrame:
+    """Rows before their ``cut`` second and the first ``left`` rows of it; all rows where there is no cut."""
+    kept = tagged.withColumn("_sec", _second(order[0])).where(F.col("cut").isNull() | (F.col("_sec") <= F.col("cut")))
+    rank = F.row_number().over(Window.partitionBy(*group, "_sec").orderBy(*[F.col(c).asc_nulls_first() for c in order]))
+    return kept.withColumn("_rank", rank).where(F.col("cut").isNull() | (F.col("_sec") < F.col("cut")) | (F.col("_rank") <= F.col("left")))
+
+
 def earliest_per_group(
     df: DataFrame,
     group: str,
     cap: int,
-    time_col: str = "submitted_at",
     order: Sequence[str] = ARRIVAL_ORDER,
 ) -> DataFrame:
-    """The first ``cap`` rows of each non-NULL ``group`` in ``order``.
+    """The first ``cap`` rows of each non-NULL ``group`` in ``order``, whose first column is a time.
 
-    A plain window would sort a whole group in one task, and a group may hold a
-    third of all rows. Instead rows are counted per group and UTC day, then per
-    second inside each group's boundary day; every bucket before the boundary is
-    kept whole and only the rows of one boundary second per group are ranked.
-    Buckets follow ``time_col``, the first ordering column.
+    A plain window would sort a whole group in one task, and a group may hold a third
+    of all rows. Instead a small table of each group's boundary second is built from
+    counts; one scan drops what lies behind it, and the rest is ranked by group and
+    second.
     """
     if cap < 0:
         raise ValueError("cap must be non-negative")
     base = df.where(F.col(group).isNotNull())
     if cap == 0:
         return base.limit(0)
-    micros = F.unix_micros(F.col(time_col))
-    day = F.floor(micros / F.lit(86_400_000_000))
-    sec = F.floor(micros / F.lit(1_000_000))
-
-    def boundary(counts: DataFrame, bucket: str, quota: Column) -> DataFrame:
-        w = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
-        c = counts.withColumn("_cum", F.sum("cnt").over(w)).withColumn("_quota", quota)
-        first_over = c.where(F.col("_cum") > F.col("_quota")).groupBy(group).agg(
-            F.min(F.struct(bucket, (F.col("_quota") - F.col("_cum") + F.col("cnt")).alias("left"))).alias("b")
-        )
-        return first_over.select(group, F.col(f"b.{bucket}").alias(f"cut_{bucket}"),
-                                 F.col("b.left").alias(f"left_{bucket}"))
-
-    keyed = base.withColumns({"_day": day, "_sec": sec})
-    day_counts = keyed.groupBy(group, "_day").agg(F.count("*").alias("cnt"))
-    day_cut = boundary(day_counts, "_day", F.lit(cap))
-
-    on_cut_day = keyed.join(day_cut, group).where(F.col("_day") == F.col("cut__day"))
-    sec_counts = on_cut_day.groupBy(group, "_sec", "left__day").agg(F.count("*").alias("cnt"))
-    sec_cut = boundary(sec_counts, "_sec", F.col("left__day"))
-
-    cuts = day_cut.join(sec_cut, group, "left")
-    tagged = keyed.join(cuts, group, "left")
-    before_day = F.col("cut__day").isNull() | (F.col("_day") < F.col("cut__day"))
-    before_sec = (F.col("_day") == F.col("cut__day")) & (F.col("_sec") < F.col("cut__sec"))
-    whole = tagged.where(before_day | before_sec)
-    edge = tagged.where((F.col("_day") == F.col("cut__day")) & (F.col("_sec") == F.col("cut__sec")))
-    rank_w = Window.partitionBy(group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    ranked = edge.withColumn("_rank", F.row_number().over(rank_w)).where(F.col("_rank") <= F.col("left__sec"))
-    cols = df.columns
-    return whole.select(*cols).unionByName(ranked.select(*cols))
+    tagged = base.join(_boundaries(base, group, cap, order[0]), group, "left")
+    return _within_boundary(tagged, [group], order).select(df.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ class IngestResult:
     quarantine_uri: str
 
 
-def ingest_responses(spark: SparkSession, source: str, target_dir: str, salts: int = 16) -> IngestResult:
+def ingest_responses(spark: SparkSession, source: str, target_dir: str) -> IngestResult:
     """Load raw response files into a typed table partitioned by country.
 
     The files are read with the declared all-text schema. Rows with a code that
@@ -50,36 +51,50 @@ def ingest_responses(spark: SparkSession, source: str, target_dir: str, salts: i
     overwrite, and a job writes its files only on commit, so a rerun after a stop
     replaces the output and never duplicates rows.
 
-    Rows are spread over ``salts`` tasks per country before the write, so a
-    country with a large share of the rows is written by several tasks and the
-    number of files stays near ``countries x salts``.
+    Rows are dealt to tasks by country before the write, large countries to several
+    and small ones together, so the number of files follows the size of the data.
     """
     raw = read_by_extension(spark, source, RESPONSES_SCHEMA)
     quarantine_uri = f"{target_dir}/quarantine"
     typed_uri = f"{target_dir}/responses"
     quarantined(raw).write.mode("overwrite").parquet(quarantine_uri)
     typed = typed_responses(raw)
-    salt = F.pmod(F.xxhash64("ResponseID", "LeftHand"), F.lit(salts))
-    (
-        typed.repartition(F.col("UserCountry3"), salt)
-        .write.mode("overwrite")
-        .partitionBy("UserCountry3")
-        .parquet(typed_uri)
-    )
+    typed.hint("rebalance", "UserCountry3").write.mode("overwrite").partitionBy("UserCountry3").parquet(typed_uri)
     stored = spark.read.schema(typed_schema()).parquet(typed_uri).select(*TYPED_COLUMNS)
     q = spark.read.parquet(quarantine_uri)
     return IngestResult(stored, q, typed_uri, quarantine_uri)
 
 
+#: Characters that a line of CSV can't hold as they are, and what stands for them.
+CSV_CODES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"), ("\\", "%5C"))
+
+
+def _coded(df: DataFrame, codes: Iterable[tuple[str, str]]) -> DataFrame:
+    """``df`` with each pair's first text replaced by its second, pair by pair, in all text columns."""
+    columns = {}
+    for field in df.schema:
+        if field.dataType == T.StringType():
+            value = F.col(field.name)
+            for old, new in codes:
+                value = F.replace(value, F.lit(old), F.lit(new))
+            columns[field.name] = value
+    return df.withColumns(columns)
+
+
 def export_by_country(df: DataFrame, target: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` partitioned by country in the format ``target`` names, then read it back.
 
-    Reading back uses the frame's own schema, so partition values stay text and
-    every column keeps its type; CSV marks NULL as \\N to keep it apart from empty text.
+    A folder name can't tell NULL from empty text, so the country also stays in the data
+    as ``country_text`` and is restored from there. CSV marks NULL as \\N and writes
+    line breaks as %0A and %0D, which keeps a row on one line and files splittable.
     """
-    write_by_extension(df, target, mode, partition_by=["UserCountry3"], null_value=EXPORT_NULL)
-    back = read_by_extension(df.sparkSession, target, df.schema, null_value=EXPORT_NULL)
-    return back.select(*df.columns)
+    csv = format_for_path(target) == "csv"
+    rows = (_coded(df, CSV_CODES) if csv else df).withColumn("country_text", F.col("UserCountry3"))
+    write_by_extension(rows.hint("rebalance", "UserCountry3"), target, mode, partition_by=["UserCountry3"], null_value=EXPORT_NULL)
+    stored = T.StructType([f for f in rows.schema if f.name != "UserCountry3"])
+    back = read_by_extension(df.sparkSession, target, stored, null_value=EXPORT_NULL)
+    back = back.withColumn("UserCountry3", F.col("country_text")).select(*df.columns)
+    return _coded(back, [(new, old) for old, new in reversed(CSV_CODES)]) if csv else back
 
 
 def extract_name(source: str, lines: int) -> str:

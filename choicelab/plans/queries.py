@@ -181,6 +181,33 @@ def preferences_by_political_band(spark: SparkSession, base_dir: str) -> DataFra
                                    ["political_band"])
 
 
+#: Income bands from the lowest, as the survey names them.
+INCOME_BANDS = ("under5k", "5k-10k", "10k-15k", "15k-25k", "25k-35k", "35k-50k", "50k-80k", "80k-100k", "over100k")
+
+
+def preferences_by_income_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preference shares per stated income band, with the band's position from the lowest."""
+    from choicelab.functions.codes import unstated
+
+    band = F.when(~unstated("Review_income"), F.lower(F.trim(F.col("Review_income"))))
+    position = F.array_position(F.array(*[F.lit(b) for b in INCOME_BANDS]), F.col("income_band"))
+    shares = prefs.group_preferences(_responses(spark, base_dir).withColumn("income_band", band), ["income_band"])
+    return shares.select("income_band", F.when(position > 0, position).cast("int").alias("position"), "factor", "k", "n", "p")
+
+
+def country_preference_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Euclidean distance between the six shares of each two listed countries, NULL if either lacks one.
+
+    The pairs are bounded by the country list.
+    """
+    shares = [F.col(f"p_{name}") for name in _factor_names()]
+    points = _report(spark, base_dir).dropDuplicates(["ISO3"]).select("ISO3", F.array(*shares).alias("at"))
+    a, b = (points.select(F.col("ISO3").alias(f"ISO3_{x}"), F.col("at").alias(x)) for x in "ab")
+    squares = F.transform(F.arrays_zip("a", "b"), lambda p: (p["a"] - p["b"]) * (p["a"] - p["b"]))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+    return a.join(b, F.col("ISO3_a") < F.col("ISO3_b")).select("ISO3_a", "ISO3_b", distance.alias("distance"))
+
+
 def preferences_by_religiosity_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Preference shares per fifth of the religiosity slider (0 not religious to 1 very religious)."""
     band = _slider_band("Review_religious")
@@ -268,15 +295,18 @@ def significance_by_factor(spark: SparkSession, base_dir: str) -> DataFrame:
     return inference.significance(welch_means(spark, base_dir))
 
 
+def _saved_matrix(tests: DataFrame, run: str, name: str, title: str) -> DataFrame:
+    """The comparison factor's p-value matrix, saved as a table and as a text report."""
+    inference.pvalue_matrix(tests, [COMPARISON_FACTOR]).drop("factor").write.mode("overwrite").parquet(f"{run}/{name}.parquet")
+    stored = tests.sparkSession.read.parquet(f"{run}/{name}.parquet")
+    jobs.write_matrix_report(stored, f"{run}/{name}.md", f"Welch p-values, {COMPARISON_FACTOR}, {title}")
+    return stored
+
+
 def cluster_comparison_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gender-factor p-value matrix between clusters, saved as a text report."""
     tests = inference.welch_between_clusters(_units(spark, base_dir).where(F.col("factor") == COMPARISON_FACTOR))
-    matrix = inference.pvalue_matrix(tests, [COMPARISON_FACTOR]).drop("factor")
-    run = run_folder(spark, "cluster_comparison_means")
-    matrix.write.mode("overwrite").parquet(f"{run}/matrix.parquet")
-    stored = spark.read.parquet(f"{run}/matrix.parquet")
-    jobs.write_matrix_report(stored, f"{run}/matrix.md", f"Welch p-values, {COMPARISON_FACTOR}, country means")
-    return stored
+    return _saved_matrix(tests, run_folder(spark, "cluster_comparison_means"), "matrix", "country means")
 
 
 def weighted_resample(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,10 +333,26 @@ def welch_resampled(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cluster_comparison_resampled(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The resampling comparison of the gender factor as a named p-value matrix."""
+    """The resampling comparison of the gender factor as a named p-value matrix, saved as a text report."""
     draws = sampling.weighted_resample(_units(spark, base_dir).where(F.col("factor") == COMPARISON_FACTOR), SEED)
     tests = inference.welch_between_clusters(draws, weight="draws")
-    return inference.pvalue_matrix(tests, [COMPARISON_FACTOR]).drop("factor")
+    return _saved_matrix(tests, run_folder(spark, "cluster_comparison_resampled"), "matrix", "response-weighted draws")
+
+
+def comparison_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both comparisons of the gender factor, on country shares and on weighted draws, saved and read back cell by cell."""
+    run = run_folder(spark, "comparison_reports")
+    _units(spark, base_dir).where(F.col("factor") == COMPARISON_FACTOR).write.parquet(f"{run}/units.parquet")
+    units = spark.read.parquet(f"{run}/units.parquet")
+    means = _saved_matrix(inference.welch_between_clusters(units), run, "means", "country means")
+    drawn = inference.welch_between_clusters(sampling.weighted_resample(units, SEED), weight="draws")
+    draws = _saved_matrix(drawn, run, "draws", "response-weighted draws")
+
+    def cells(matrix: DataFrame, value: str) -> DataFrame:
+        names = [c for c in matrix.columns if c != "cluster_name"]
+        return matrix.unpivot("cluster_name", names, "column_cluster", value).withColumnRenamed("cluster_name", "row_cluster")
+
+    return cells(means, "p_means").join(cells(draws, "p_draws"), ["row_cluster", "column_cluster"])
 
 
 def density_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -339,7 +385,9 @@ def bootstrap_preference_intervals(spark: SparkSession, base_dir: str) -> DataFr
 
 def preference_kmeans_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """k-means groups of countries by their six shares beside the given clusters."""
-    return models.preference_kmeans(_report(spark, base_dir), read_clusters(spark, base_dir), seed=SEED)
+    folder = f"{run_folder(spark, 'preference_kmeans_clusters')}/report.parquet"
+    _report(spark, base_dir).write.parquet(folder)
+    return models.preference_kmeans(spark.read.parquet(folder), read_clusters(spark, base_dir), seed=SEED)
 
 
 def choice_effects_model(spark: SparkSession, base_dir: str) -> DataFrame:

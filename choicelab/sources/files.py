@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
@@ -46,7 +48,7 @@ def _text_options(fmt: str, writing: bool = False, null_value: str = "") -> dict
         # Empty text is written as a quoted empty field. A reader maps an empty field,
         # quoted or not, to ``null_value`` first, so NULL and empty text stay apart
         # only with a distinct NULL token such as \N.
-        opts = {"header": "true", "timestampFormat": TIMESTAMP_FORMAT, "nullValue": null_value,
+        opts = {"header": "true", "timestampFormat": TIMESTAMP_FORMAT, "nullValue": null_value, "escape": '"',
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
         opts["emptyValue"] = '""' if writing else ""
         return opts
@@ -58,25 +60,51 @@ def _text_options(fmt: str, writing: bool = False, null_value: str = "") -> dict
 def read_by_extension(
     spark: SparkSession, uri: str, schema: T.StructType | None = None, null_value: str = ""
 ) -> DataFrame:
-    """Read ``uri`` in the format its suffix names; CSV has a header.
+    """Read ``uri`` in the format its suffix names; CSV has a header, whose names decide which column is which.
 
     Without a schema, CSV columns are all text, as a header-only reader gives them.
     """
     fmt = format_for_path(uri)
+    if fmt == "csv":
+        return read_csv_files(spark, [uri], schema, null_value)
     reader = spark.read.format(fmt).options(**_text_options(fmt, null_value=null_value))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(uri)
 
 
-def read_csv_header(spark: SparkSession, uri: str) -> DataFrame:
-    """A CSV with a header, every column text."""
-    return spark.read.csv(uri, header=True)
+def csv_header_schema(spark: SparkSession, uri: str) -> T.StructType:
+    """The columns a CSV location names in its header, all text."""
+    names = spark.read.csv(uri, header=True, escape='"').columns
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
+
 
+def typed_by_name(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from an all-text frame, found by name; a missing one is an error that names it."""
+    missing = [f.name for f in schema if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"the CSV header lacks {', '.join(missing)}")
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
 
-def read_csv_typed(spark: SparkSession, uri: str) -> DataFrame:
-    """A CSV with a header and inferred column types (one extra pass over the file)."""
-    return spark.read.csv(uri, header=True, inferSchema=True)
+
+def read_csv_files(
+    spark: SparkSession, uris: Sequence[str], schema: T.StructType | None = None, null_value: str = "", multi_line: bool = False
+) -> DataFrame:
+    """One table from CSV locations that may order their columns differently.
+
+    Each location's own header says where its columns are; files within a location
+    must share one order, or reading fails. ``multi_line`` reads quoted line breaks, at
+    the price of one task a file.
+    """
+    options = _text_options("csv", null_value=null_value) | {"enforceSchema": "false", "multiLine": str(multi_line).lower()}
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for uri in uris:
+        alike.setdefault(tuple(csv_header_schema(spark, uri).names), []).append(uri)
+    frames = []
+    for names, own in alike.items():
+        raw = spark.read.options(**options).schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(own)
+        frames.append(raw if schema is None else typed_by_name(raw, schema))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def read_with_fallback(
@@ -163,4 +191,5 @@ def write_mirrored(
     except Exception as err:  # the mirror is best effort by design
         log.warning("mirror copy to %s failed: %s", mirror, err)
         return False
+    log.info("mirror copy written to %s", mirror)
     return True

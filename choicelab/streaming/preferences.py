@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from choicelab.functions.codes import utc_day
 from choicelab.functions.factors import SIX_FACTORS
 from choicelab.operators.preferences import COUNTRY, count_columns, to_long, with_share
+from choicelab.sources.files import csv_header_schema, typed_by_name
 from choicelab.sources.tables import RESPONSES_SCHEMA
 from choicelab.streaming.changelog import changelog_writer, current_rows
 
@@ -36,12 +37,16 @@ class StreamSettings:
 
 
 def response_stream(spark: SparkSession, s: StreamSettings) -> DataFrame:
-    reader = spark.readStream.schema(RESPONSES_SCHEMA).format(s.file_format)
-    if s.file_format == "csv":
-        reader = reader.option("header", "true")
+    """Response files as they arrive; CSV columns are found by the header of the files already there."""
+    csv = s.file_format == "csv"
+    schema = csv_header_schema(spark, s.source) if csv else RESPONSES_SCHEMA
+    reader = spark.readStream.schema(schema).format(s.file_format)
+    if csv:
+        reader = reader.options(header="true", enforceSchema="false", escape='"')
     if s.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", s.max_files_per_trigger)
-    return reader.load(s.source)
+    rows = reader.load(s.source)
+    return typed_by_name(rows, RESPONSES_SCHEMA) if csv else rows
 
 
 def _start(agg: DataFrame, s: StreamSettings, name: str) -> StreamingQuery:

@@ -11,7 +11,7 @@ from choicelab.operators.preferences import country_preferences, report_columns
 from choicelab.plans.country_report import run_country_report
 from choicelab.plans.jobs import write_matrix_report
 from choicelab.sources.tables import read_clusters, read_responses, table_path
-from tests.helpers import as_bag
+from tests.helpers import as_bag, response_rows
 
 
 def test_country_report_job(spark, data_root, scratch):
@@ -50,17 +50,40 @@ def test_bootstrap_intervals_cover_point_and_repeat(spark, data_root):
     assert inside >= 0.9 * len(rows)
     b = ru.bootstrap_preference_intervals(r.repartition(5), c, replicates=50, seed=3)
     assert as_bag(a.collect()) == as_bag(b.collect())
-
-
-def test_kmeans_and_choice_effects(spark, data_root):
-    base = f"{data_root}/sf0.01"
-    r, c = read_responses(spark, base), read_clusters(spark, base)
-    km = models.preference_kmeans(country_preferences(r, c), c, k=3, seed=1).collect()
-    assert {x["kmeans_cluster"] for x in km} <= {0, 1, 2} and all(x["distance"] >= 0 for x in km)
-    eff = {x["factor"]: x for x in models.choice_effects(r).collect()}
-    assert set(eff) == {"intervention", "legality", "util", "gender", "social", "age"}
-    for x in eff.values():
-        assert x["ci_lower"] <= x["effect"] <= x["ci_upper"]
+    absent = a.where("n = 0").collect()
+    assert absent and all(x["lower"] is None and x["replicates"] == 0 for x in absent)
+    assert a.count() == 6 * c.select("ISO3").distinct().count()
+
+
+def test_kmeans_finds_separate_groups(spark):
+    names = [f"p_{f}" for f in ("intervention", "legality", "util", "gender", "social", "age")]
+    points = [(f"{g}{i}", *[0.1 + 0.4 * "ABC".index(g) + 0.01 * i] * 6) for g in "ABC" for i in range(5)] + [("X1", 0.1, None, 0.1, 0.1, 0.1, 0.1)]
+    report = spark.createDataFrame(points, "ISO3 string, " + ", ".join(f"{n} double" for n in names))
+    for n in names:
+        report = report.withColumn(n.replace("p_", "n_"), F.when(F.col(n).isNotNull(), 10).otherwise(0))
+    countries = spark.createDataFrame([("A0", "a", 1)], "ISO3 string, Country string, Cluster int")
+    got = {r["ISO3"]: r for r in models.preference_kmeans(report, countries, k=3, seed=1).collect()}
+    assert len(got) == 16 and got["X1"]["kmeans_cluster"] is None and got["X1"]["distance"] is None
+    homes = {g: {got[f"{g}{i}"]["kmeans_cluster"] for i in range(5)} for g in "ABC"}
+    assert all(len(h) == 1 for h in homes.values()) and len(set.union(*homes.values())) == 3
+    assert got["A0"]["cluster"] == 1 and got["A2"]["distance"] == pytest.approx(0, abs=1e-9)
+
+
+def test_choice_effects_by_hand(spark):
+    """Three respondents; the error sums each one's deviations before squaring."""
+    def scenario(user, spared_more):
+        common = dict(UserID=user, ScenarioType="Utilitarian", ScenarioTypeStrict="Utilitarian", DefaultChoice="More", NonDefaultChoice="Less")
+        return [dict(common, AttributeLevel="More", Saved=str(int(spared_more))), dict(common, AttributeLevel="Less", Saved=str(int(not spared_more)))]
+
+    answers = {"u1": [1, 1, 1], "u2": [1, 0], "u3": [0]}
+    rows = [row for user, own in answers.items() for a in own for row in scenario(user, a)]
+    got = {r["factor"]: r for r in models.choice_effects(response_rows(spark, rows)).collect()}["util"]
+    n, p = 6, 4 / 6
+    sums = [sum(((a - p) - ((1 - a) - (1 - p))) / n for a in own) for own in answers.values()]
+    assert (got["n_default"], got["n_other"]) == (6, 6)
+    assert got["effect"] == pytest.approx(p - (1 - p))
+    assert got["std_error"] == pytest.approx((sum(x * x for x in sums) * 3 / 2) ** 0.5)
+    assert got["ci_upper"] - got["effect"] == pytest.approx(1.959963984540054 * got["std_error"])
 
 
 def test_cluster_tests_with_respondents_as_units(spark, data_root):

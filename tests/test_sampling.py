@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -73,9 +74,9 @@ def test_earliest_per_group_matches_window(timed, cap):
 
 
 def test_limit_rows_takes_ordered_prefix(timed):
-    got = sampling.limit_rows(timed, 11).collect()
     allrows = timed.orderBy("submitted_at", "ResponseID", "LeftHand").collect()
-    assert as_bag(got) == as_bag(allrows[:11])
+    for size in (1, 11, 50, 203):
+        assert as_bag(sampling.limit_rows(timed, size).collect()) == as_bag(allrows[:size])
     assert sampling.limit_rows(timed, 0).count() == 0
     assert sampling.limit_rows(timed, 10**6).count() == timed.count()
 
@@ -93,13 +94,32 @@ def test_row_sample_is_repeatable_and_sized(spark):
     assert kept.where("count = 1").count() > 0
 
 
-def test_row_sample_of_parquet_rows_is_map_only_and_repeatable(spark, data_root):
-    from choicelab.sources.tables import read_responses
+def test_row_sample_ignores_files_and_formats(spark, data_root, scratch):
+    from choicelab.sources.files import read_by_extension, write_by_extension
+    from choicelab.sources.tables import RESPONSES_SCHEMA, read_responses
 
+    cols = ["ResponseID", "LeftHand", "UserID"]
     r = read_responses(spark, f"{data_root}/odd")
-    a = sampling.row_sample(r, 0.1, seed=5)
-    assert "Exchange" not in a._jdf.queryExecution().executedPlan().toString()
-    b = sampling.row_sample(r.repartition(7), 0.1, seed=5)
-    assert as_bag(a.collect()) == as_bag(b.collect())
-    n, total = a.count(), r.count()
-    assert abs(n - 0.1 * total) <= 5 * math.sqrt(total * 0.1 * 0.9)
+    want = as_bag(sampling.row_sample(r, 0.1, seed=5).select(cols).collect())
+    for name, parts in (("one.parquet", 1), ("four.parquet", 4), ("three.csv", 3)):
+        write_by_extension(r.repartition(parts), f"{scratch}/{name}")
+        copy = read_by_extension(spark, f"{scratch}/{name}", RESPONSES_SCHEMA)
+        assert as_bag(sampling.row_sample(copy, 0.1, seed=5).select(cols).collect()) == want
+    assert abs(len(want) - 0.1 * r.count()) <= 5 * math.sqrt(r.count() * 0.1 * 0.9)
+
+
+def test_caps_and_prefixes_never_gather_raw_rows(spark, data_root):
+    """With a broadcast limit below the responses' size, raw rows move only by group and second."""
+    from choicelab.sources.tables import read_responses
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20000")
+    try:
+        r = read_responses(spark, f"{data_root}/odd")
+        for df, keys in ((sampling.earliest_per_group(r, "UserCountry3", 50), r"UserCountry3#\d+, _sec#\d+L"), (sampling.limit_rows(r, 500), r"_sec#\d+L")):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            moves = re.findall(r"Exchange (\w+)\((.*?), \d+\)", plan)
+            assert moves and all(kind == "hashpartitioning" and re.fullmatch(keys, by) for kind, by in moves), plan
+    finally:
+        spark.conf.set(limit, before)

@@ -19,6 +19,9 @@ def rows(spark):
         dict(UserCountry3="AAA", Saved=None, Review_age=None),
         dict(UserCountry3=None, Saved="0.0", Review_age=" 27 "),
         dict(UserCountry3="BBB", Saved="", Review_age="null"),
+        # Made up for the test: an empty country, and text that CSV could break on.
+        dict(UserCountry3="", Saved="1", Review_age='a "b", c\r\nd\\ \\N %0A'),
+        dict(UserCountry3="CCC", Saved="1", Review_age="\\N"),
     ])
 
 
@@ -45,19 +48,19 @@ def test_partitioned_round_trip_keeps_values(rows, scratch, name):
 def test_fallback_reads_first_existing(spark, rows, scratch):
     files.write_by_extension(rows, f"{scratch}/second.parquet")
     df, used = files.read_with_fallback(spark, [f"{scratch}/first.parquet", f"{scratch}/second.parquet"])
-    assert used.endswith("second.parquet") and df.count() == 4
+    assert used.endswith("second.parquet") and df.count() == 6
     with pytest.raises(FileNotFoundError):
         files.read_with_fallback(spark, [f"{scratch}/none.parquet"])
 
 
 def test_mirror_success_and_failure(spark, rows, scratch):
     ok = files.write_mirrored(rows, f"{scratch}/p.parquet", f"{scratch}/m.parquet")
-    assert ok and spark.read.parquet(f"{scratch}/m.parquet").count() == 4
+    assert ok and spark.read.parquet(f"{scratch}/m.parquet").count() == 6
     blocker = f"{scratch}/blocker"
     with open(blocker, "w") as fh:
         fh.write("a file where the mirror folder should go")
     ok = files.write_mirrored(rows, f"{scratch}/p2.parquet", f"{blocker}/m.parquet")
-    assert ok is False and spark.read.parquet(f"{scratch}/p2.parquet").count() == 4
+    assert ok is False and spark.read.parquet(f"{scratch}/p2.parquet").count() == 6
 
 
 def test_csv_report_is_one_sorted_file(spark, scratch):
@@ -99,3 +102,34 @@ def test_ingest_quarantines_and_types(spark, scratch):
     again = jobs.ingest_responses(spark, src, f"{scratch}/out")
     assert again.typed.count() == 2
     assert any(d.startswith("UserCountry3=") for d in os.listdir(res.typed_uri))
+
+
+def test_csv_columns_are_found_by_name(spark, rows, scratch):
+    from choicelab.sources.tables import RESPONSES_SCHEMA
+
+    whole = rows.where("UserCountry3 <> ''")
+    turned = whole.select(*reversed(whole.columns))
+    files.write_by_extension(whole.where("Saved = '1'"), f"{scratch}/a.csv")
+    files.write_by_extension(turned.where("Saved <> '1'"), f"{scratch}/b.csv")
+    back = files.read_csv_files(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"], RESPONSES_SCHEMA)
+    assert back.schema == RESPONSES_SCHEMA
+    empty_is_null = whole.where("Saved IS NOT NULL").replace("", None)
+    assert as_bag(back.collect()) == as_bag(empty_is_null.collect())
+    files.write_by_extension(turned.drop("Saved"), f"{scratch}/c.csv")
+    with pytest.raises(ValueError, match="Saved"):
+        files.read_by_extension(spark, f"{scratch}/c.csv", RESPONSES_SCHEMA)
+
+
+def test_large_countries_are_written_by_several_tasks(spark, scratch):
+    raw = response_rows(spark, [dict(UserCountry3="AAA" if i % 4 else "BBB", Saved="1", ScenarioOrder="1", LeftHand="0") for i in range(4000)])
+    raw.write.parquet(f"{scratch}/raw.parquet")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    count = lambda uri: len([f for f in os.listdir(f"{uri}/UserCountry3=AAA") if f.startswith("part-")])
+    small = count(jobs.ingest_responses(spark, f"{scratch}/raw.parquet", f"{scratch}/one").typed_uri)
+    before = spark.conf.get(size)
+    spark.conf.set(size, "10000")
+    try:
+        split = count(jobs.ingest_responses(spark, f"{scratch}/raw.parquet", f"{scratch}/many").typed_uri)
+    finally:
+        spark.conf.set(size, before)
+    assert small == 1 and split > 1
