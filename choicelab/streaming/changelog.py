@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,5 +33,6 @@ def changelog_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
 def current_rows(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
     """The latest row of every key of a changelog table."""
     log = spark.read.parquet(table_dir)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
+    return latest.select(*keys, "_latest.*")

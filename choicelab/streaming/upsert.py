@@ -10,6 +10,8 @@ batch id already listed changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,32 +33,26 @@ def _fs(spark: SparkSession, uri: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def _committed_versions(spark: SparkSession, store_dir: str) -> list[int]:
-    fs, root = _fs(spark, store_dir)
+def _current_version(spark: SparkSession, store_dir: str) -> int:
+    """The highest committed version, 0 for a new store."""
+    fs, root = _fs(spark, f"{store_dir}/versions")
     if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_COMMITTED")):
-            out.append(int(name[2:]))
-    return sorted(out)
+        return 0
+    return max((int(st.getPath().getName()) for st in fs.listStatus(root)), default=0)
 
 
-def _version_dir(store_dir: str, v: int) -> str:
-    return f"{store_dir.rstrip('/')}/v={v:08d}"
+def stored_counts(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """The current counts, the ids of the batches merged into them (``batch_id``) and the version number."""
+    number = _current_version(spark, store_dir)
+    if not number:
+        return spark.createDataFrame([], _COUNTS_SCHEMA), spark.createDataFrame([], "batch_id string"), 0
+    where = spark.read.text(_marker(store_dir, number)).first()[0]
+    counts = spark.read.schema(_COUNTS_SCHEMA).parquet(f"{store_dir}/data/{where}/counts")
+    return counts, spark.read.schema("batch_id string").parquet(f"{store_dir}/data/{where}/batches"), number
 
 
-def stored_counts(spark: SparkSession, store_dir: str) -> tuple[DataFrame, list[str], int]:
-    """The current counts, the batch ids merged into them and the version number."""
-    versions = _committed_versions(spark, store_dir)
-    if not versions:
-        return spark.createDataFrame([], _COUNTS_SCHEMA), [], 0
-    v = versions[-1]
-    d = _version_dir(store_dir, v)
-    counts = spark.read.schema(_COUNTS_SCHEMA).parquet(f"{d}/counts")
-    merged = [r[0] for r in spark.read.parquet(f"{d}/batches").collect()]
-    return counts, merged, v
+def _marker(store_dir: str, number: int) -> str:
+    return f"{store_dir}/versions/{number:08d}"
 
 
 def batch_counts(batch: DataFrame) -> DataFrame:
@@ -68,7 +64,7 @@ def batch_counts(batch: DataFrame) -> DataFrame:
 def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id: str) -> bool:
     """Merge one batch of responses into the store; False when ``batch_id`` was merged before."""
     counts, merged, v = stored_counts(spark, store_dir)
-    if batch_id in merged:
+    if not merged.where(F.col("batch_id") == batch_id).isEmpty():
         return False
     new = batch_counts(batch).select(COUNTRY, "factor", F.col("k").alias("bk"), F.col("n").alias("bn"))
     joined = counts.join(new, [COUNTRY, "factor"], "full_outer")
@@ -77,12 +73,14 @@ def merge_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id:
         (F.coalesce("k", F.lit(0)) + F.coalesce("bk", F.lit(0))).cast("bigint").alias("k"),
         (F.coalesce("n", F.lit(0)) + F.coalesce("bn", F.lit(0))).cast("bigint").alias("n"),
     )
-    d = _version_dir(store_dir, v + 1)
-    updated.write.mode("overwrite").parquet(f"{d}/counts")
-    spark.createDataFrame([(b,) for b in [*merged, batch_id]], "batch_id string").coalesce(1).write.mode(
-        "overwrite").parquet(f"{d}/batches")
-    fs, root = _fs(spark, f"{d}/_COMMITTED")
-    fs.create(root, True).close()
+    where = uuid.uuid4().hex
+    updated.write.parquet(f"{store_dir}/data/{where}/counts")
+    own = spark.createDataFrame([(batch_id,)], "batch_id string")
+    merged.unionByName(own).coalesce(1).write.parquet(f"{store_dir}/data/{where}/batches")
+    fs, marker = _fs(spark, _marker(store_dir, v + 1))
+    out = fs.create(marker, False)  # fails if another merge has committed this version meanwhile
+    out.write(bytearray(where.encode()))
+    out.close()
     return True
 
 

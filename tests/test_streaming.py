@@ -43,19 +43,30 @@ def test_country_stream_with_restart(spark, split_source, scratch):
     assert as_bag(got.collect()) == as_bag(want.collect())
 
 
-def test_daily_stream_counts_late_rows_in_their_day(spark, split_source, scratch):
-    folder, src = split_source
-    s = _settings(folder, scratch, max_files_per_trigger=1)
+def test_daily_stream_counts_late_rows_in_their_day(spark, data_root, scratch):
+    """The responses in five files in order of arrival, in which some rows come up to 20 days late."""
+    src = read_responses(spark, f"{data_root}/sf0.001")
+    part = F.floor(F.col("_metadata.row_index") * 5 / src.count())
+    numbered = src.withColumn("part", part)
+    for i in range(5):
+        numbered.where(F.col("part") == i).drop("part").write.parquet(f"{scratch}/src/p{i}.parquet")
+    bounds = numbered.groupBy("part").agg(F.min("submitted_at").alias("a"), F.max("submitted_at").alias("b")).orderBy("part").collect()
+    assert any(later.a < earlier.b for earlier, later in zip(bounds, bounds[1:]))
+    s = _settings(f"{scratch}/src", scratch, max_files_per_trigger=1)
     streams.run_to_end(streams.start_daily_preferences(spark, s))
     got = streams.daily_preferences_result(spark, s.table_dir)
     want = prefs.group_preferences(
         src.where(F.col("UserCountry3").isNotNull()).withColumn("day", utc_day("submitted_at")), ["day", "UserCountry3"])
-    # files arrive out of year order, so some years are later than the watermark allows
-    # and are dropped; everything within the lateness must match exactly
-    got_rows = {(r["day"], r["UserCountry3"], r["factor"]): r for r in got.collect()}
-    want_rows = {(r["day"], r["UserCountry3"], r["factor"]): r for r in want.collect()}
-    assert set(got_rows) <= set(want_rows)
-    assert all(got_rows[k]["n"] == want_rows[k]["n"] and got_rows[k]["k"] == want_rows[k]["k"] for k in got_rows)
+    assert as_bag(got.collect()) == as_bag(want.collect())
+
+
+def test_csv_stream_finds_columns_by_name(spark, data_root, scratch):
+    src = read_responses(spark, f"{data_root}/odd")
+    src.select(*reversed(src.columns)).write.options(header=True, escape='"', timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(f"{scratch}/src/a.csv")
+    s = streams.StreamSettings(f"{scratch}/src/*.csv", f"{scratch}/table", f"{scratch}/ck", file_format="csv")
+    streams.run_to_end(streams.start_country_preferences(spark, s))
+    want = prefs.group_preferences(src.where(F.col("UserCountry3").isNotNull()), ["UserCountry3"])
+    assert as_bag(streams.country_preferences_result(spark, s.table_dir).collect()) == as_bag(want.collect())
 
 
 def test_daily_stream_in_arrival_order_is_complete(spark, data_root, scratch):
@@ -92,6 +103,20 @@ def test_upsert_in_any_order_and_idempotent(spark, data_root, scratch):
     got = current_counts(spark, store)
     want = prefs.group_preferences(src.where(F.col("UserCountry3").isNotNull()), ["UserCountry3"])
     assert as_bag(got.collect()) == as_bag(want.collect())
-    # an unfinished version (no commit marker) is ignored
-    os.makedirs(f"{store}/v=00000099/counts")
+    # a merge that never committed is ignored
+    os.makedirs(f"{store}/data/unfinished/counts")
     assert as_bag(current_counts(spark, store).collect()) == as_bag(want.collect())
+
+
+def test_second_commit_of_a_version_fails(spark, data_root, scratch, monkeypatch):
+    """Two merges that start from the same version: the later one is an error, not a lost batch."""
+    from choicelab.streaming import upsert
+
+    src = read_responses(spark, f"{data_root}/odd").limit(50)
+    store = f"{scratch}/store"
+    assert merge_batch(spark, store, src, "a")
+    old = upsert.stored_counts(spark, store)
+    assert merge_batch(spark, store, src, "b")
+    monkeypatch.setattr(upsert, "stored_counts", lambda *_: old)
+    with pytest.raises(Exception, match="exist"):
+        merge_batch(spark, store, src, "c")
