@@ -48,11 +48,6 @@ def whole_code(c: str | Column) -> Column:
     return F.when(v == F.floor(v), v.try_cast("int"))
 
 
-def is_blank(c: str | Column) -> Column:
-    """True when the text is NULL or empty after trimming."""
-    x = _col(c)
-    return x.isNull() | (F.trim(x) == F.lit(""))
-
 
 def unstated(c: str | Column) -> Column:
     """True for a demographic answer that was not given: NULL, empty or 'null'."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from choicelab.functions.factors import MODES, SIX_FACTORS, Factor, factor_named
@@ -248,3 +248,20 @@ def custom_factor_preferences(
         F.coalesce("k", F.lit(0)).cast("bigint").alias("k"),
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
     ).withColumn("p", safe_ratio(F.col("k"), F.col("n")))
+
+
+def standardised(responses: DataFrame, strata: Sequence[str], factors: Sequence[Factor] = SIX_FACTORS) -> DataFrame:
+    """Country shares directly standardised to the mix of ``strata`` over all countries.
+
+    A stratum weighs as much as its share of all eligible rows. ``p_standardised`` is the
+    weighted mean of the country's own shares per stratum, over the strata in which it
+    has eligible rows; ``coverage`` is the weight of those. Everything after the one
+    aggregation of the responses works on counts.
+    """
+    counts = preference_counts(responses.where(F.col(COUNTRY).isNotNull()), [COUNTRY, *strata], factors)
+    cells = to_long(counts, [COUNTRY, *strata], factors).where(F.col("n") > 0)
+    stratum, whole = Window.partitionBy("factor", *strata), Window.partitionBy("factor")
+    weighted = cells.withColumn("w", F.sum("n").over(stratum) / F.sum("n").over(whole))
+    share = F.sum(F.col("w") * F.col("k") / F.col("n")) / F.sum("w")
+    return weighted.groupBy(COUNTRY, "factor").agg(
+        F.sum("n").alias("n"), (F.sum("k") / F.sum("n")).alias("p"), share.alias("p_standardised"), F.sum("w").alias("coverage"))

@@ -7,10 +7,14 @@ grouped aggregation; every tally below works on profiles, never on raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from choicelab.functions.codes import code, stated_age
+from choicelab.functions.factors import SIX_FACTORS, Factor
+from choicelab.operators.preferences import count_columns, to_long
 
 PROFILE_KEYS = (
     "UserID",
@@ -104,3 +108,19 @@ def approx_age_quantiles(profiles: DataFrame, accuracy: int = 10_000) -> DataFra
         F.col("_q")[2].cast("int").alias("q3"),
         "m",
     )
+
+
+def retest_agreement(responses: DataFrame, factors: Sequence[Factor] = SIX_FACTORS) -> DataFrame:
+    """Per factor, the first and second scored session of each respondent compared.
+
+    A session's score is the favouring share of its eligible rows. Sessions are ordered
+    by their earliest answer, then by id.
+    """
+    sessions = responses.groupBy("UserID", "ExtendedSessionID").agg(F.min("submitted_at").alias("at"), *count_columns(factors))
+    scored = to_long(sessions, ["UserID", "ExtendedSessionID", "at"], factors).where(F.col("n") > 0).withColumn("p", F.col("k") / F.col("n"))
+    order = Window.partitionBy("UserID", "factor").orderBy("at", "ExtendedSessionID")
+    pairs = scored.withColumns({"number": F.row_number().over(order), "second": F.lead("p").over(order)}).where("number = 1 AND second IS NOT NULL")
+    varies = (F.min("p") < F.max("p")) & (F.min("second") < F.max("second"))
+    return pairs.groupBy("factor").agg(
+        F.count("*").alias("respondents"), F.avg("p").alias("mean_first"), F.avg("second").alias("mean_second"),
+        F.avg(F.abs(F.col("second") - F.col("p"))).alias("mean_change"), F.when(varies, F.corr("p", "second")).alias("correlation"))

@@ -58,16 +58,16 @@ def _units(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- country preferences -------------------------------------------------
 
 
-def country_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
+def country_preferences(spark: SparkSession, base_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Flagship report: six factor shares per listed country, saved as CSV and mirrored.
 
-    The responses are looked up first in the run's local staging folder and then in
-    the shared table, the first that exists being read.
+    The responses are looked up first in ``staging_dir``, if given, and then in the
+    shared table, the first that exists being read.
     """
     run = run_folder(spark, "country_preferences")
     result = run_country_report(
         spark,
-        [f"{run}/staging/responses.parquet", table_path(base_dir, "responses")],
+        [table_path(d, "responses") for d in (staging_dir, base_dir) if d],
         read_clusters(spark, base_dir),
         f"{run}/report",
         f"{run}/mirror",
@@ -227,6 +227,16 @@ def preferences_by_scenario_order(spark: SparkSession, base_dir: str) -> DataFra
     return prefs.group_preferences(_responses(spark, base_dir).withColumn("scenario_order", pos), ["scenario_order"])
 
 
+def standardised_country_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country preferences as they would be with the whole survey's mix of gender and age."""
+    from choicelab.functions.codes import stated_age, unstated
+
+    gender = F.when(~unstated("Review_gender"), F.lower(F.trim(F.col("Review_gender"))))
+    band = (F.floor(stated_age("Review_age") / 10) * 10).cast("int")
+    rows = _responses(spark, base_dir).withColumns({"gender": gender, "age_band": band})
+    return prefs.standardised(rows.where("gender IS NOT NULL AND age_band IS NOT NULL"), ["gender", "age_band"])
+
+
 def spared_side_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per country, how often the left panel is the one spared, to check for a position bias.
 
@@ -414,10 +424,10 @@ def indicator_group_tests(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- loading and quality -----------------------------------------------------
 
 
-def ingest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed, country-partitioned responses written by the ingest job, read back."""
-    run = run_folder(spark, "ingest_responses")
-    return jobs.ingest_responses(spark, table_path(base_dir, "responses"), run).typed
+def ingest_responses(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    """Typed, country-partitioned responses written by the ingest job, read back; repeating a named ``run`` replaces its output."""
+    folder = run_folder(spark, "ingest_responses", run)
+    return jobs.ingest_responses(spark, table_path(base_dir, "responses"), folder).typed
 
 
 def quarantine_responses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -455,10 +465,10 @@ def head_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return back.select(*ROW_COLUMNS)
 
 
-def export_responses_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Responses written partitioned by country and read back unchanged."""
-    run = run_folder(spark, "export_responses_by_country")
-    back = jobs.export_by_country(_responses(spark, base_dir), f"{run}/responses_by_country.parquet")
+def export_responses_by_country(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    """Responses written partitioned by country and read back unchanged; repeating a named ``run`` replaces its output."""
+    folder = run_folder(spark, "export_responses_by_country", run)
+    back = jobs.export_by_country(_responses(spark, base_dir), f"{folder}/responses_by_country.parquet")
     return back.select("ResponseID", "LeftHand", "UserID", "UserCountry3", "Saved", "Review_age", "submitted_at")
 
 
@@ -505,6 +515,11 @@ def approx_age_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return respondents.approx_age_quantiles(_profiles(spark, base_dir))
 
 
+def retest_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far respondents repeat their first session's answers in their second, per factor."""
+    return respondents.retest_agreement(_responses(spark, base_dir))
+
+
 def respondent_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """About a tenth of the rows, seeded and independent of partitioning."""
     return sampling.row_sample(_responses(spark, base_dir), SAMPLE_FRACTION, SEED).select(*ROW_COLUMNS)
@@ -574,26 +589,27 @@ def cap_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- streams -------------------------------------------------------------------
 
 
-def _stream_settings(spark: SparkSession, base_dir: str, job: str) -> streams.StreamSettings:
-    run = run_folder(spark, job)
+def _stream_settings(spark: SparkSession, base_dir: str, job: str, named: str | None) -> streams.StreamSettings:
+    """A named run goes on where it stopped, as its table and its checkpoint are found again."""
+    run = run_folder(spark, job, named)
     # A brace glob names the one file while letting the file source treat its folder as the stream.
     source = f"{base_dir.rstrip('/')}/{{responses.parquet}}"
     return streams.StreamSettings(source, f"{run}/table", f"{run}/checkpoint")
 
 
-def streaming_country_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = _stream_settings(spark, base_dir, "streaming_country_preferences")
+def streaming_country_preferences(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    s = _stream_settings(spark, base_dir, "streaming_country_preferences", run)
     streams.run_to_end(streams.start_country_preferences(spark, s))
     return streams.country_preferences_result(spark, s.table_dir)
 
 
-def streaming_daily_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = _stream_settings(spark, base_dir, "streaming_daily_preferences")
+def streaming_daily_preferences(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    s = _stream_settings(spark, base_dir, "streaming_daily_preferences", run)
     streams.run_to_end(streams.start_daily_preferences(spark, s))
     return streams.daily_preferences_result(spark, s.table_dir)
 
 
-def streaming_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = _stream_settings(spark, base_dir, "streaming_distinct_users")
+def streaming_distinct_users(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    s = _stream_settings(spark, base_dir, "streaming_distinct_users", run)
     streams.run_to_end(streams.start_distinct_users(spark, s))
     return streams.distinct_users_result(spark, s.table_dir)

@@ -27,6 +27,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or root).rstrip("/")
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/choicelab/{job}/{uuid.uuid4().hex}"
+def run_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
+    """The folder of one run of ``job`` under the checkpoint root: that of ``run`` if named, else a new one.
+
+    Spark gives each application's checkpoint folder its own name; a named run is found
+    again from another application because it lies beside those, not within.
+    """
+    root = checkpoint_root(spark)
+    if run is None:
+        return f"{root}/choicelab/{job}/{uuid.uuid4().hex}"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or root
+    return f"{shared.rstrip('/')}/choicelab/{job}/{run}"
