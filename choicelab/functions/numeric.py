@@ -25,23 +25,25 @@ def round_places(x: Column, places: int) -> Column:
     return F.rint(x * F.lit(scale)) / F.lit(scale)
 
 
-def student_t_two_sided(t: Column, df: Column) -> Column:
-    """P(|T_df| >= |t|), computed in the JVM with the regularized incomplete beta.
+def regularized_beta(x: Column, a: Column, b: Column) -> Column:
+    """The regularized incomplete beta function ``I_x(a, b)``, computed in the JVM.
 
-    The regularized incomplete beta ``I_x(df/2, 1/2)`` at ``x = df / (df + t^2)``
-    is the two-sided tail. Commons Math ships with Spark, so ``try_reflect`` calls
-    it without a Python round trip; NULL inputs give NULL.
+    Commons Math ships with Spark, so ``try_reflect`` calls it without a Python round
+    trip; NULL inputs give NULL.
     """
-    x = df / (df + t * t)
-    call = F.call_function(
-        "try_reflect",
-        F.lit("org.apache.commons.math3.special.Beta"),
-        F.lit("regularizedBeta"),
-        x.cast("double"),
-        (df / F.lit(2.0)).cast("double"),
-        F.lit(0.5),
-    )
-    return F.when(t.isNotNull() & df.isNotNull(), call.cast("double"))
+    args = [c.cast("double") for c in (x, a, b)]
+    call = F.call_function("try_reflect", F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"), *args)
+    return F.when(x.isNotNull() & a.isNotNull() & b.isNotNull(), call.cast("double"))
+
+
+def student_t_two_sided(t: Column, df: Column) -> Column:
+    """P(|T_df| >= |t|): ``I_x(df/2, 1/2)`` at ``x = df / (df + t^2)``."""
+    return regularized_beta(df / (df + t * t), df / F.lit(2.0), F.lit(0.5))
+
+
+def f_upper_tail(f: Column, df_above: Column, df_below: Column) -> Column:
+    """P(F >= f) for the F distribution: ``I_x(df_below/2, df_above/2)`` at ``x = df_below / (df_below + df_above f)``."""
+    return regularized_beta(df_below / (df_below + df_above * f), df_below / F.lit(2.0), df_above / F.lit(2.0))
 
 
 def normal_pdf(x: Column, mu: Column, sigma: Column) -> Column:

@@ -11,11 +11,11 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from choicelab.functions.factors import SIX_FACTORS
-from choicelab.functions.numeric import unit_uniform
+from choicelab.functions.numeric import f_upper_tail, unit_uniform
 from choicelab.operators.groups import cluster_map
 from choicelab.operators.inference import welch_between_clusters
 from choicelab.operators.preferences import COUNTRY, count_columns, to_long, with_share
@@ -44,6 +44,31 @@ def cluster_tests_user_units(scores: DataFrame, countries: DataFrame) -> DataFra
     return welch_between_clusters(units.select("factor", "cluster", "p"))
 
 
+def variance_by_geography(scores: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per factor, how much of the respondents' variance lies between clusters, between countries and within countries.
+
+    Respondents are reduced to a count, mean and variance per country first. ``f`` tests
+    whether countries differ at all; it and its ``p_value`` are NULL where it has no
+    degrees of freedom or nothing varies within countries.
+    """
+    units = scores.join(cluster_map(countries).withColumnRenamed("ISO3", COUNTRY), COUNTRY)
+    per_country = units.groupBy("factor", "cluster", COUNTRY).agg(
+        F.count("p").alias("n"), F.avg("p").alias("m"), (F.var_pop("p") * F.count("p")).alias("within"))
+    mean = lambda *by: F.sum(F.col("n") * F.col("m")).over(Window.partitionBy(*by)) / F.sum("n").over(Window.partitionBy(*by))
+    placed = per_country.withColumns({"all": mean("factor"), "group": mean("factor", "cluster")})
+    square = lambda a, b: F.sum(F.col("n") * F.pow(F.col(a) - F.col(b), F.lit(2.0)))
+    sums = placed.groupBy("factor").agg(
+        F.sum("n").alias("users"), F.count("*").alias("countries"), F.count_distinct("cluster").alias("clusters"),
+        square("group", "all").alias("b"), square("m", "group").alias("c"), F.sum("within").alias("w"))
+    total = F.col("b") + F.col("c") + F.col("w")
+    above, below = F.col("countries") - 1, F.col("users") - F.col("countries")
+    f = F.when((above > 0) & (below > 0) & (F.col("w") > 0), (F.col("b") + F.col("c")) / above / (F.col("w") / below))
+    share = lambda part: F.when(total > 0, F.col(part) / total)
+    return sums.select(
+        "factor", "users", "countries", "clusters", share("b").alias("cluster_share"), share("c").alias("country_share"),
+        share("w").alias("user_share"), f.alias("f"), f_upper_tail(f, above, below).alias("p_value"))
+
+
 def poisson1(u):
     """A Poisson(1) count from a uniform number, by inverting its cumulative distribution."""
     count = F.lit(0)

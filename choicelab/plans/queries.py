@@ -387,6 +387,12 @@ def cluster_tests_user_units(spark: SparkSession, base_dir: str) -> DataFrame:
     return units_ops.cluster_tests_user_units(scores, read_clusters(spark, base_dir))
 
 
+def variance_by_geography(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shares of the variance between respondents that clusters and countries account for, per factor."""
+    scores = units_ops.user_factor_scores(_responses(spark, base_dir))
+    return units_ops.variance_by_geography(scores, read_clusters(spark, base_dir))
+
+
 def bootstrap_preference_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Poisson-bootstrap intervals of each listed country's factor shares."""
     return units_ops.bootstrap_preference_intervals(_responses(spark, base_dir), read_clusters(spark, base_dir),

@@ -68,3 +68,24 @@ def test_user_mean_saved(spark):
     got = {r["UserID"]: (r["mean_saved"], r["answered"]) for r in respondents.user_mean_saved(rows).collect()}
     assert got == {"u1": (0.5, 2), "u9": (None, 0)}
     assert F is not None
+
+
+def test_variance_by_geography_by_hand(spark):
+    """Three countries in two clusters; with two degrees of freedom above, the F tail has a closed form."""
+    from choicelab.operators.respondent_units import variance_by_geography
+
+    shares = {"AAA": [0.0, 0.5, 0.4], "BBB": [1.0, 0.5], "CCC": [0.2, 0.4, 0.9, 1.0]}
+    clusters = {"AAA": 0, "BBB": 0, "CCC": 1}
+    scores = spark.createDataFrame([("age", c, p) for c, own in shares.items() for p in own] + [("age", "ZZZ", 0.1)], "factor string, UserCountry3 string, p double")
+    countries = spark.createDataFrame([*clusters.items(), ("AAA", 0)], "ISO3 string, Cluster int")
+    got = variance_by_geography(scores, countries).first()
+    mean = lambda x: sum(x) / len(x)
+    every = [p for own in shares.values() for p in own]
+    cluster = {k: mean([p for c, own in shares.items() if clusters[c] == k for p in own]) for k in (0, 1)}
+    b = sum(len(own) * (cluster[clusters[c]] - mean(every)) ** 2 for c, own in shares.items())
+    c = sum(len(own) * (mean(own) - cluster[clusters[k]]) ** 2 for k, own in shares.items())
+    w = sum((p - mean(own)) ** 2 for own in shares.values() for p in own)
+    f = (b + c) / 2 / (w / 6)
+    assert (got.users, got.countries, got.clusters) == (9, 3, 2)
+    want = [b / (b + c + w), c / (b + c + w), w / (b + c + w), f, (1 + 2 * f / 6) ** -3]
+    assert [got.cluster_share, got.country_share, got.user_share, got.f, got.p_value] == pytest.approx(want)
