@@ -62,8 +62,8 @@ def sketch(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        size, same, values, keys = [], [], [], []
         for block in text_blocks(batch["text"]):
+            size, same, values, keys = [], [], [], []
             for own in shingle_sets(block, WORDS):
                 size.append(len(own))
                 if len(own):
@@ -75,13 +75,16 @@ def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     same.append(None)
                     values.append(np.zeros(0, np.int8))
                     keys.append(np.zeros(0, np.int64))
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(size, pa.int64()), pa.array(same, pa.binary()), pa.array(values, pa.list_(pa.int8())), pa.array(keys, pa.list_(pa.int64()))], names=["id", "n", "same", "sketch", "keys"])
+            ids = batch["id"].slice(block.first, len(size))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(size, pa.int64()), pa.array(same, pa.binary()), pa.array(values, pa.list_(pa.int8())), pa.array(keys, pa.list_(pa.int64()))], names=["id", "n", "same", "sketch", "keys"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [own.view(np.int64) for block in text_blocks(batch["text"]) for own in shingle_sets(block, WORDS)]
-        yield pa.RecordBatch.from_arrays([batch["id"], batch["family"], pa.array(found, pa.list_(pa.int64()))], names=["id", "family", "runs"])
+        for block in text_blocks(batch["text"]):
+            found = [own.view(np.int64) for own in shingle_sets(block, WORDS)]
+            ids, family = (batch[c].slice(block.first, len(found)) for c in ("id", "family"))
+            yield pa.RecordBatch.from_arrays([ids, family, pa.array(found, pa.list_(pa.int64()))], names=["id", "family", "runs"])
 
 
 def _groups(table: pa.Table) -> tuple[list[int], list[np.ndarray], list[list[int]], Groups]:

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 FOLD = np.uint64(0xD6E8FEB86659FD93)
@@ -81,7 +81,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Prefix sums from which ``range_hash`` gets the hash of any byte range."""
-    up, down = _powers(max(20, int(len(data)).bit_length()))
+    up, down = _powers(max(18, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     return sums, down
