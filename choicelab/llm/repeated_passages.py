@@ -94,11 +94,12 @@ def match_rows(rows: DataFrame, step: str) -> tuple[DataFrame, DataFrame]:
     """
     keys = rows.groupBy("key").agg(F.count("*").alias("n"), (F.min("span") < F.max("span")).alias("mixed")).where("n > 1").drop("n")
     shared = stored(rows.join(stored(keys, f"{step}-keys"), "key"), f"{step}-shared")
-    spans = stored(shared.groupBy("key", "span").agg(F.count("*").alias("n")).where("n > 1"), f"{step}-spans")
-    counted = shared.join(spans, ["key", "span"], "left")
-    covered = counted.where("n IS NOT NULL AND NOT known").select("id", F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end"))
-    left = counted.where("mixed").withColumn("known", F.col("known") | F.col("n").isNotNull()).drop("n", "mixed")
-    return covered, left.dropDuplicates(["key", "span"])
+    others = [c for c in shared.columns if c not in ("key", "span", "known")]
+    spans = shared.groupBy("key", "span").agg(F.count("*").alias("n"), F.max("known").alias("known"), *[F.first(c).alias(c) for c in others])
+    spans = stored(spans, f"{step}-spans")
+    covered = shared.where("NOT known").join(spans.where("n > 1").select("key", "span"), ["key", "span"])
+    covered = covered.select("id", F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end"))
+    return covered, spans.where("mixed").withColumn("known", F.col("known") | (F.col("n") > 1)).drop("n", "mixed")
 
 
 def split_rows(rows: DataFrame, width: int) -> DataFrame:
