@@ -6,9 +6,13 @@ or more; a group is everything reachable by links. The work has three parts:
 1. Documents with equal sets become one class. Each class gets a sketch (the smallest
    run hash in each of 126 ranges of hash values) and keys made of three neighbouring
    sketch values. Classes that share a key are tied to the key's first class if their
-   sketches agree enough, and ties make families. This is linear in the documents,
-   however many share a key, and only picks what to compare: similar sets end up in
-   different families with a chance below one in 10**12, as for colliding hashes.
+   sketches agree enough, and ties make families. Where a passage that many documents
+   hold brings unlike classes under one key, those that the first refuses are looked up
+   again under finer keys, which add more sketch values, until every key is left with
+   one family. Similar sets mostly stay together under finer keys and unlike ones part
+   fast, so no key's classes are compared pair by pair. This only picks what to compare:
+   similar sets end up in different families with a chance below one in 10**12, as for
+   colliding hashes.
 2. Within a family the sets are joined exactly by signature trees.
 3. Families larger than a block are compared in blocks: each with the first block, then
    whatever is outside that block's largest group with all blocks. No task gets more
@@ -22,6 +26,7 @@ texts are linked. Keys are unique. Only the key and text columns are read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +44,15 @@ RANGES = 126
 BAND = 3
 SMALL = 20
 AGREEMENT = 0.4
+#: A class that agrees with a key's first by less may still be similar to one that the first refuses.
+CERTAIN = 0.6
+#: Finer keys made of a key, and sketch values in each: similar sets share four of them on average, unlike ones less than one.
+FINER = 8
 BLOCK = 128
 LOWEST = np.arange(RANGES, dtype=np.uint64) << np.uint64(57)
 BAND_SALT = np.arange(RANGES // BAND, dtype=np.uint64) * BASE
+#: Orders in which to look for a range that is not empty.
+ORDERS = mixed(np.arange(1, 1024 * RANGES + 1, dtype=np.uint64) * BASE).reshape(1024, RANGES).argsort(axis=1).astype(np.uint8)
 
 
 def sketch(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +90,31 @@ def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, pa.array(size, pa.int64()), pa.array(same, pa.binary()), pa.array(values, pa.list_(pa.int8())), pa.array(keys, pa.list_(pa.int64()))], names=["id", "n", "same", "sketch", "keys"])
 
 
+def finer_keys(keys: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """``FINER`` keys for each key and sketch (a row each), made of the key and ``BAND`` sketch values.
+
+    The key says which values: the first that is not empty in each of several orders of
+    the ranges. Two sets have it in common as often as their sketches agree.
+    """
+    rows, empty = np.arange(len(keys)), sketches == 0
+    out = np.empty((len(keys), FINER), dtype=np.uint64)
+    for i in range(FINER):
+        own = mixed(keys + np.uint64(i + 1) * BASE)
+        for _ in range(BAND):
+            at = np.where(empty, np.uint8(255), ORDERS[own >> np.uint64(54)]).argmin(axis=1)
+            own = mixed(own * FOLD + (at * 128 + sketches[rows, at]).astype(np.uint64))
+        out[:, i] = own
+    return out
+
+
+def _finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sketches = batch["sketch"].flatten().to_numpy().reshape(-1, RANGES)
+        found = finer_keys(batch["key"].to_numpy().view(np.uint64), sketches)
+        ids = np.repeat(batch["id"].to_numpy(), FINER)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found.ravel().view(np.int64))], names=["id", "key"])
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch["text"]):
@@ -128,15 +164,31 @@ def _link_rest(table: pa.Table) -> pa.Table:
 def candidate_families(classes: DataFrame) -> DataFrame:
     """``id`` and ``family`` of the classes (``id``, ``sketch``, ``keys``) that may have a similar set elsewhere."""
     keys = classes.select("id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").select("key", "lead")
-    ties = keys.join(shared, "key").where("id <> lead").select("id", "lead").distinct()
     sketches = classes.select("id", "sketch")
-    both = ties.join(sketches, "id").join(sketches.select(F.col("id").alias("lead"), F.col("sketch").alias("other")), "lead")
     pairs = F.arrays_zip("sketch", "other")
     equal = F.size(F.filter(pairs, lambda p: (p["sketch"] == p["other"]) & (p["sketch"] != 0)))
     either = F.size(F.filter(pairs, lambda p: (p["sketch"] != 0) | (p["other"] != 0)))
-    near = both.where(equal >= AGREEMENT * either).select(F.col("id").alias("a"), F.col("lead").alias("b"))
-    return connected_components(near).withColumnRenamed("component", "family")
+    families = None
+    for level in count():
+        shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").select("key", "lead")
+        ties = keys.join(shared, "key").where("id <> lead").groupBy("id", "lead").agg(F.collect_set("key").alias("keys"))
+        both = ties.join(sketches, "id").join(sketches.select(F.col("id").alias("lead"), F.col("sketch").alias("other")), "lead")
+        scored = both.select("id", "lead", "keys", (equal / either).alias("agreement"))
+        scored = stored(scored.withColumn("keys", F.when(F.col("agreement") < CERTAIN, F.col("keys"))), f"copy-ties-{level}")
+        near = scored.where(F.col("agreement") >= AGREEMENT).select(F.col("id").alias("a"), F.col("lead").alias("b"))
+        if families is None:
+            families = connected_components(near)
+        elif not near.isEmpty():
+            families = connected_components(near.unionByName(families.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+        if scored.where(F.col("agreement") < AGREEMENT).isEmpty():
+            break
+        left = scored.select("id", F.explode("keys").alias("key")).join(families, "id", "left").withColumn("family", F.coalesce("component", "id"))
+        mixed_keys = left.groupBy("key").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most").select("key")
+        left = stored(left.select("id", "key").join(mixed_keys, "key", "left_semi"), f"copy-refused-{level}")
+        if left.isEmpty():
+            break
+        keys = stored(left.join(sketches, "id").select("id", "key", "sketch").mapInArrow(_finer, "id long, key long"), f"copy-keys-{level}")
+    return families.withColumnRenamed("component", "family")
 
 
 def link_families(sets: DataFrame) -> DataFrame:

@@ -93,6 +93,19 @@ def test_near_copies_of_a_crowded_family(spark):
     assert [got[i] for i in range(len(texts))] == brute_groups(texts)
 
 
+def test_near_copies_around_a_common_passage(spark):
+    """Pairs that consist mostly of a passage which many longer documents hold too."""
+    common, texts = [words(34, 900 + k) for k in range(6)], []
+    for i in range(900):
+        texts.append(" ".join([*words(20 + i % 50, 1000 + i), *common[i % 6], *words(30, 3000 + i)]))
+    for i, own in enumerate(common):
+        texts += [" ".join([*own, *words(2, 5000 + i)]), " ".join([*own, *words(2, 6000 + i)])]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_copies(frame(spark, texts)).collect()}
+    want = brute_groups(texts)
+    assert sum(component != i for i, (_, component) in enumerate(want)) == 6
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def brute_cut(texts: list[str | None]) -> list[tuple[int, int, int, str]]:
     data = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
