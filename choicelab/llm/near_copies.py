@@ -146,8 +146,11 @@ def _link_block(table: pa.Table) -> pa.Table:
     ids, sets, (own, first), groups = _groups(table)
     trees = [build_tree(sets, items) for items in (first, own) if items]
     join_trees(trees[0], trees[0], sets, groups)
-    roots = [groups.find(i) for i in first or own]
-    main = max(set(roots), key=lambda r: (roots.count(r), -ids[r]))
+    members: dict[int, list[int]] = {}
+    for i in first or own:
+        members.setdefault(groups.find(i), []).append(ids[i])
+    # Every block of the family must pick the same group, in whatever order its rows come.
+    main = max(members, key=lambda r: (len(members[r]), -min(members[r])))
     if len(trees) > 1:
         join_trees(trees[1], trees[1], sets, groups)
         join_trees(trees[1], trees[0], sets, groups)

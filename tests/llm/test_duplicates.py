@@ -4,11 +4,12 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from choicelab.llm.benchmark_leaks import find_leaks, fingerprint, within_radius, build_index, without_leaks
 from choicelab.llm.components import connected_components
-from choicelab.llm.near_copies import BLOCK, group_near_copies
+from choicelab.llm.near_copies import BLOCK, _link_block, group_near_copies
 from choicelab.llm.repeated_passages import GROUP, LENGTH, remove_repeats
 from choicelab.llm.signature_tree import Groups, build_tree, join_trees
 
@@ -106,6 +107,15 @@ def test_near_copies_around_a_common_passage(spark):
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_blocks_agree_on_the_main_group_in_any_order():
+    """Two groups of equal size, whose rows come in another order to another task."""
+    runs = {1: [1, 2, 3], 9: [1, 2, 3], 4: [5, 6, 7], 5: [5, 6, 7]}
+    for order in ([1, 9, 4, 5], [9, 1, 5, 4], [4, 5, 9, 1], [5, 9, 4, 1]):
+        rows = pa.table({"id": order, "runs": pa.array([runs[i] for i in order], pa.list_(pa.int64())), "component": order, "side": [0] * 4})
+        ties = _link_block(rows).to_pylist()
+        assert {r["a"] for r in ties if r["main"]} == {1, 9}
+
+
 def brute_cut(texts: list[str | None]) -> list[tuple[int, int, int, str]]:
     data = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
