@@ -5,7 +5,8 @@ as windows as long as an item; a window's fingerprint is looked up in a multi-in
 table: the 64 bits are cut into blocks, and two fingerprints within the radius must
 agree in one block but for a few bits, so looking up each block's neighbours finds
 every item within the radius. Those candidates are then compared exactly, by the
-weighted Jaccard similarity of their runs; a run that several items share weighs less.
+weighted Jaccard similarity of their runs. A run that several different texts of the
+whole benchmark share weighs less, and a changed run weighs like those it replaces.
 
 Windows are laid where a run of words also occurs in the benchmark, so that an item's
 start falls on a window's start; a window without such a run has similarity 0.
@@ -21,10 +22,11 @@ then the first, is returned. Case of A to Z and the kind of white space don't ma
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from hashlib import blake2b
 from itertools import combinations
 
 import numpy as np
@@ -32,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .stored import stored
 from .text_arrays import find_words, text_blocks, word_runs
 
 WORDS = 5
@@ -46,11 +49,12 @@ ONE = np.uint64(1)
 
 @dataclass
 class Item:
-    """A benchmark item: its id, length in words, runs in order, and fingerprint."""
+    """A benchmark item: its id, length in words, runs in order and with their counts, and fingerprint."""
 
     id: int
     words: int
     runs: np.ndarray
+    bag: Counter[int]
     fingerprint: int
 
 
@@ -71,31 +75,47 @@ def fingerprint(runs: np.ndarray) -> int:
     return int(((2 * bits.sum(axis=0) > len(runs)).astype(np.uint64) << np.arange(64, dtype=np.uint64)).sum(dtype=np.uint64))
 
 
-def build_index(ids: list[int], texts: pa.Array) -> Index:
-    """An index of the items that have at least ``WORDS`` words."""
-    items: list[Item] = []
+def item_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Row and runs, in order, of each text that has at least ``WORDS`` words."""
     at = 0
     for block in text_blocks(texts):
         words = find_words(block)
         runs = word_runs(words, WORDS)
         for lo, hi in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
             if hi - lo >= WORDS:
-                own = runs[lo : hi - WORDS + 1]
-                items.append(Item(ids[at], hi - lo, own, fingerprint(own)))
+                yield at, runs[lo : hi - WORDS + 1]
             at += 1
+
+
+def _item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, own in item_runs(batch["text"]):
+            same = int.from_bytes(blake2b(own.tobytes(), digest_size=8).digest(), "big", signed=True)
+            own = np.unique(own).view(np.int64)
+            part = np.full(len(own), batch["part"][row].as_py(), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(own), pa.array(np.full(len(own), same))], names=["part", "run", "same"])
+
+
+def shared_runs(items: DataFrame) -> DataFrame:
+    """``part``, ``run`` and ``texts`` for the runs that several different texts of ``items`` (``part``, ``text``) hold."""
+    runs = items.select("part", "text").mapInArrow(_item_runs, "part long, run long, same long")
+    return runs.groupBy("run").agg(F.countDistinct("same").alias("texts"), F.collect_set("part").alias("parts")).where("texts > 1").select(F.explode("parts").alias("part"), "run", "texts")
+
+
+def build_index(ids: list[int], texts: pa.Array, weight: dict[int, float] | None = None) -> Index:
+    """An index of the items that have at least ``WORDS`` words; runs without a ``weight`` weigh 1."""
+    items = [Item(ids[at], len(own) + WORDS - 1, own, Counter(own.tolist()), fingerprint(own)) for at, own in item_runs(texts)]
     places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    holders: dict[int, set[int]] = defaultdict(set)
     blocks: list[dict[int, list[int]]] = [defaultdict(list) for _ in range(BLOCKS)]
     for i, item in enumerate(items):
         for offset, run in enumerate(item.runs.tolist()):
             if (item.words, offset) not in places[run]:
                 places[run].append((item.words, offset))
-            holders[run].add(i)
         for b, own in enumerate(_block_values(item.fingerprint)):
             blocks[b][own].append(i)
     sieve = np.zeros(1 << SIEVE_BITS, dtype=bool)
     sieve[np.fromiter(places, np.uint64, len(places)) >> np.uint64(64 - SIEVE_BITS)] = True
-    return Index(items, dict(places), sieve, {run: 1 / len(own) for run, own in holders.items()}, [dict(b) for b in blocks])
+    return Index(items, dict(places), sieve, weight or {}, [dict(b) for b in blocks])
 
 
 def _block_values(print_: int) -> list[int]:
@@ -117,15 +137,20 @@ def within_radius(print_: int, index: Index) -> list[int]:
     return [i for i in found if (index.items[i].fingerprint ^ print_).bit_count() <= RADIUS]
 
 
-def weighted_similarity(window: np.ndarray, item: np.ndarray, weight: dict[int, float]) -> float:
-    """Weighted Jaccard similarity of two bags of runs; runs of no item weigh 1."""
-    bags = [dict(zip(*(x.tolist() for x in np.unique(runs, return_counts=True)))) for runs in (window, item)]
-    shared = total = 0.0
-    for run in bags[0].keys() | bags[1].keys():
-        a, b, w = bags[0].get(run, 0), bags[1].get(run, 0), weight.get(run, 1.0)
-        shared += w * min(a, b)
-        total += w * max(a, b)
-    return shared / total if total else 0.0
+def weighted_similarity(window: Counter[int], item: Counter[int], weight: dict[int, float]) -> float:
+    """Weighted Jaccard similarity of two bags of runs.
+
+    What the window has instead of the item's runs weighs as much, on average, as those.
+    """
+    both = {run: min(window[run], item[run]) for run in window.keys() & item.keys()}
+    if not both:
+        return 0.0
+    shared = sum(n * weight.get(run, 1.0) for run, n in both.items())
+    gone = {run: n - both.get(run, 0) for run, n in item.items() if n > both.get(run, 0)}
+    lost = sum(n * weight.get(run, 1.0) for run, n in gone.items())
+    other = window.total() - sum(both.values())
+    each = lost / sum(gone.values()) if gone else shared / sum(both.values())
+    return shared / (shared + lost + other * each)
 
 
 def leaks_in(texts: pa.Array, index: Index, least: float) -> Iterator[tuple[int, int, float, int]]:
@@ -146,8 +171,9 @@ def leaks_in(texts: pa.Array, index: Index, least: float) -> Iterator[tuple[int,
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for own, start, end in sorted(windows):
             window = runs[start : end - WORDS + 1]
+            bag = Counter(window.tolist())
             for i in within_radius(fingerprint(window), index):
-                near = weighted_similarity(window, index.items[i].runs, index.weight)
+                near = weighted_similarity(bag, index.items[i].bag, index.weight)
                 if near >= least and near > best.get((own, i), (0.0, 0))[0]:
                     best[own, i] = near, start - int(words.bounds[own])
         for (own, i), (near, start) in best.items():
@@ -161,10 +187,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item:
     schema = f"`{key}` {kind}, `{item}` bigint, similarity double, first_word bigint"
     items = benchmark.where(F.length(F.trim("text")) > 0).select(F.col(item).cast("long").alias(item), "text")
     parts = max(1, -(-items.count() // ITEMS_PER_PASS))
+    items = items.withColumn("part", F.pmod(F.xxhash64(item, "text"), F.lit(parts)))
+    shared = stored(shared_runs(items), "benchmark-runs")
     passes = []
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64(item, "text"), F.lit(parts)) == part).toArrow().sort_by(item)
-        index = build_index(own[item].to_pylist(), own["text"])
+        own = items.where(F.col("part") == part).toArrow().sort_by(item)
+        common = shared.where(F.col("part") == part).toArrow()
+        weight = {run: 1 / n for run, n in zip(common["run"].to_numpy().view(np.uint64).tolist(), common["texts"].to_pylist())}
+        index = build_index(own[item].to_pylist(), own["text"], weight)
 
         def search(batches: Iterator[pa.RecordBatch], index: Index = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -172,6 +172,17 @@ def test_leaks_found_in_place(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_leaks_of_items_that_repeat_or_share_text(spark):
+    """One changed word counts alike whether an item's text is in the benchmark once, twice or in part."""
+    once, twice, start = words(60, 81), words(60, 82), words(30, 83)
+    parted = [*start, *words(30, 84)]
+    items = [once, twice, twice, parted, [*start, *words(30, 85)]]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    docs = frame(spark, [edited(once, [20], "z"), edited(twice, [20], "z"), edited(parted, [10], "z")])
+    got = {(r.doc_id, r.item_id): round(r.similarity, 3) for r in find_leaks(docs, benchmark).collect()}
+    assert got == {(0, 0): round(51 / 61, 3), (1, 1): round(51 / 61, 3), (1, 2): round(51 / 61, 3), (2, 3): round((56 - 13 - 2.5) / (56 - 13 + 2.5), 3)}
+
+
 def test_index_returns_all_fingerprints_within_the_radius():
     import pyarrow as pa
 
