@@ -10,8 +10,8 @@ Rounds work on counts per group and shard, not on documents, so a group with a t
 of all rows costs no more than any other.
 
 Edge cases: NULL text counts as empty, and all empty texts are one group. With fewer
-rows than shards some shards stay empty; an empty table gives an empty result. Columns
-other than the key and text are ignored.
+rows than shards some shards stay empty; an empty table gives an empty result. Keys may
+be NULL or repeat. Columns other than the key, the text and those to carry are ignored.
 """
 
 from __future__ import annotations
@@ -65,10 +65,10 @@ def propagate(cells: DataFrame, seats: list[int], slices: int) -> DataFrame:
     return after.groupBy("group", "shard").agg(F.sum("n").alias("n"))
 
 
-def assign_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
-    """``key``, ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``shard`` and ``slot`` (gapless from 0 in a shard) of every row."""
+def assign_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", shards: int = SHARDS, rounds: int = ROUNDS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``key``, the columns to ``carry``, ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``shard`` and ``slot`` (gapless from 0 in a shard) of every row."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    facts = docs.select(key, (F.octet_length(whole) + F.lit(1)).cast("long").alias("size"), F.crc32(whole).alias("text_crc32"), F.xxhash64(whole).alias("group"))
+    facts = docs.select(key, *carry, (F.octet_length(whole) + F.lit(1)).cast("long").alias("size"), F.crc32(whole).alias("text_crc32"), F.xxhash64(whole).alias("group"))
     facts = stored(facts.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")), "shard-facts")
     total = facts.count()
     seats = [total // shards + (s < total % shards) for s in range(shards)]
@@ -104,6 +104,6 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", shar
     others = numbered(others, key, ["pool"], total, "at")
     table = F.array(*[F.struct(F.lit(a).alias("first"), F.lit(s).alias("shard"), F.lit(t).alias("taken")) for a, s, t in spans or [(0, 0, 0)]])
     span = F.element_at(F.filter(table, lambda x: x["first"] <= F.col("at")), -1)
-    others = others.withColumn("span", span).select(key, "size", "text_crc32", F.col("span.shard").alias("shard"), (F.col("at") - F.col("span.first") + F.col("span.taken")).alias("slot"))
-    both = grouped.where("kept").select(key, "size", "text_crc32", "shard", "slot").unionByName(others)
-    return both.select(key, "size", "text_crc32", F.col("shard").cast("int"), F.col("slot").cast("long"))
+    others = others.withColumn("span", span).select(key, *carry, "size", "text_crc32", F.col("span.shard").alias("shard"), (F.col("at") - F.col("span.first") + F.col("span.taken")).alias("slot"))
+    both = grouped.where("kept").select(key, *carry, "size", "text_crc32", "shard", "slot").unionByName(others)
+    return both.select(key, *carry, "size", "text_crc32", F.col("shard").cast("int"), F.col("slot").cast("long"))

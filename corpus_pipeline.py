@@ -43,7 +43,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their ``shard`` and their place in it."""
-    return docs.join(assign_shards(docs).select("doc_id", F.col("shard"), F.col("slot")), "doc_id")
+    # Ids may be missing or repeat, so rows are told apart by a number of their own.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    return rows.join(assign_shards(rows, carry=("_row",)).select("_row", "shard", "slot"), "_row").drop("_row")
 
 
 STAGES = [

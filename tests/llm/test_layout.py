@@ -12,6 +12,7 @@ from choicelab.llm.balanced_shards import assign_shards
 from choicelab.llm.source_mixing import mix_sources
 from choicelab.llm.vector_search import DIMENSIONS_PER_BLOCK, nearest_vectors
 from choicelab.llm.web_archive import read_records, unpack_record, write_archives
+from corpus_pipeline import sharded_documents
 
 from .made_up import ODD_TEXTS, text
 
@@ -67,6 +68,14 @@ def test_shards_are_even_and_keep_groups(spark, count):
         assert sum(len(homes[t]) == 1 for t in repeated) > 0.9 * len(repeated)
 
 
+def test_sharding_keeps_rows_without_an_id_and_repeated_rows(spark):
+    rows = [(None, "a"), (None, "b"), (7, "c"), (7, "c"), (8, None), *[(i, text(5, i)) for i in range(20, 60)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sharded_documents(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter(rows)
+    assert len({(r.shard, r.slot) for r in got}) == len(rows)
+
+
 def brute_nearest(vectors, top):
     whole = {}
     for i, v in vectors:
