@@ -1,13 +1,14 @@
 """Finds documents that contain the items of a benchmark.
 
 Each item has a 64-bit SimHash fingerprint of its five-word runs. Documents are read
-as windows as long as an item; a window's fingerprint is looked up in a multi-index
-table: the 64 bits are cut into blocks, and two fingerprints within the radius must
-agree in one block but for a few bits, so looking up each block's neighbours finds
-every item within the radius. Those candidates are then compared exactly, by the
+as windows as long as an item; a window's fingerprint is compared with those of all
+items at once, and items within the radius are then compared exactly, by the
 weighted Jaccard similarity of their runs. A run that several different texts of the
 whole benchmark share weighs less, and a changed run weighs like those it replaces.
 
+The radius leaves the decision to the exact comparison: of windows with a similarity of
+0.8, fewer than three in a million are further away, and fewer still of more similar ones.
+
 Windows are laid where a run of words also occurs in the benchmark, so that an item's
 start falls on a window's start; a window without such a run has similarity 0.
 
@@ -27,7 +28,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from hashlib import blake2b
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +39,7 @@ from .text_arrays import find_words, text_blocks, word_runs
 
 WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 15
-BLOCKS = 4
-BLOCK_BITS = 64 // BLOCKS
+RADIUS = 24
 ITEMS_PER_PASS = 5000
 SIEVE_BITS = 20
 ONE = np.uint64(1)
@@ -60,13 +58,13 @@ class Item:
 
 @dataclass
 class Index:
-    """The items; the item lengths and offsets at which each run occurs; each run's weight; items by block value."""
+    """The items; the item lengths and offsets at which each run occurs; each run's weight; all fingerprints."""
 
     items: list[Item]
     places: dict[int, list[tuple[int, int]]]
     sieve: np.ndarray
     weight: dict[int, float]
-    blocks: list[dict[int, list[int]]]
+    fingerprints: np.ndarray
 
 
 def fingerprint(runs: np.ndarray) -> int:
@@ -106,35 +104,18 @@ def build_index(ids: list[int], texts: pa.Array, weight: dict[int, float] | None
     """An index of the items that have at least ``WORDS`` words; runs without a ``weight`` weigh 1."""
     items = [Item(ids[at], len(own) + WORDS - 1, own, Counter(own.tolist()), fingerprint(own)) for at, own in item_runs(texts)]
     places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    blocks: list[dict[int, list[int]]] = [defaultdict(list) for _ in range(BLOCKS)]
-    for i, item in enumerate(items):
+    for item in items:
         for offset, run in enumerate(item.runs.tolist()):
             if (item.words, offset) not in places[run]:
                 places[run].append((item.words, offset))
-        for b, own in enumerate(_block_values(item.fingerprint)):
-            blocks[b][own].append(i)
     sieve = np.zeros(1 << SIEVE_BITS, dtype=bool)
     sieve[np.fromiter(places, np.uint64, len(places)) >> np.uint64(64 - SIEVE_BITS)] = True
-    return Index(items, dict(places), sieve, weight or {}, [dict(b) for b in blocks])
-
-
-def _block_values(print_: int) -> list[int]:
-    return [(print_ >> (b * BLOCK_BITS)) & ((1 << BLOCK_BITS) - 1) for b in range(BLOCKS)]
-
-
-#: Masks of up to RADIUS // BLOCKS bits: fingerprints within the radius differ in one block by one of these.
-NEARBY = [sum(1 << i for i in own) for n in range(RADIUS // BLOCKS + 1) for own in combinations(range(BLOCK_BITS), n)]
+    return Index(items, dict(places), sieve, weight or {}, np.array([item.fingerprint for item in items], dtype=np.uint64))
 
 
 def within_radius(print_: int, index: Index) -> list[int]:
     """Every item whose fingerprint differs from ``print_`` in at most ``RADIUS`` bits."""
-    found: set[int] = set()
-    for values, own in zip(index.blocks, _block_values(print_)):
-        if len(values) < len(NEARBY):
-            found.update(i for value, items in values.items() if (value ^ own).bit_count() <= RADIUS // BLOCKS for i in items)
-        else:
-            found.update(i for mask in NEARBY for i in values.get(own ^ mask, ()))
-    return [i for i in found if (index.items[i].fingerprint ^ print_).bit_count() <= RADIUS]
+    return np.flatnonzero(np.bitwise_count(index.fingerprints ^ np.uint64(print_)) <= RADIUS).tolist()
 
 
 def weighted_similarity(window: Counter[int], item: Counter[int], weight: dict[int, float]) -> float:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from choicelab.llm.benchmark_leaks import find_leaks, fingerprint, within_radius, build_index, without_leaks
+from choicelab.llm.benchmark_leaks import RADIUS, SIMILARITY, build_index, find_leaks, fingerprint, leaks_in, within_radius, without_leaks
 from choicelab.llm.components import connected_components
 from choicelab.llm.near_copies import BLOCK, _link_block, group_near_copies
 from choicelab.llm.repeated_passages import GROUP, LENGTH, remove_repeats
@@ -190,6 +190,13 @@ def test_index_returns_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(3)
     for item in index.items[::30]:
         near = item.fingerprint ^ sum(1 << int(i) for i in rng.choice(64, 12, replace=False))
-        want = {i for i, x in enumerate(index.items) if (x.fingerprint ^ near).bit_count() <= 15}
+        want = {i for i, x in enumerate(index.items) if (x.fingerprint ^ near).bit_count() <= RADIUS}
         assert set(within_radius(near, index)) == want
     assert fingerprint(np.array([5, 5, 2], dtype=np.uint64)) == 5
+
+
+def test_leaks_close_to_the_limit_are_all_found():
+    items = [words(60, 7000 + i) for i in range(400)]
+    index = build_index(list(range(400)), pa.array([" ".join(t) for t in items]))
+    texts = pa.array([edited(t, [20, 21], "z") for t in items])
+    assert {(row, item) for row, item, _, _ in leaks_in(texts, index, SIMILARITY)} == {(i, i) for i in range(400)}
