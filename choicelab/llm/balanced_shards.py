@@ -47,19 +47,25 @@ def move_limits(wanted: dict[tuple[int, int], int], room: list[int]) -> list[int
 def propagate(cells: DataFrame, seats: list[int], slices: int) -> DataFrame:
     """One round: members of each group (``group``, ``shard``, ``n``) move to its fullest shard within the limits.
 
-    Limits are shared out over ``slices`` of the groups, so that no task ranks all moves
-    between two shards; small moves go first, so that few groups are split.
+    Limits are shared out over ``slices`` of the groups by what each wants to move, so that
+    no task ranks all moves between two shards; small moves go first, so that few groups are
+    split, and none where all have room.
     """
     load = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
     room = [max(0, most - load.get(s, 0)) for s, most in enumerate(seats)]
     best = cells.groupBy("group").agg(F.max_by("shard", F.struct("n", F.xxhash64("group", "shard"))).alias("to"))
     aimed = stored(cells.join(best, "group"), "shard-moves")
-    moves = aimed.where("shard <> to")
-    wanted = {(r["shard"], r["to"]): r["n"] for r in moves.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()}
+    moves = aimed.where("shard <> to").withColumn("slice", F.pmod(F.xxhash64("group"), F.lit(slices)))
+    wants = moves.groupBy("shard", "to", "slice").agg(F.sum("n").alias("want"))
+    wanted = {(r["shard"], r["to"]): r["n"] for r in wants.groupBy("shard", "to").agg(F.sum("want").alias("n")).collect()}
     limit = F.element_at(F.array(*[F.lit(x) for x in move_limits(wanted, room)]), F.col("shard") * len(seats) + F.col("to") + 1)
+    pair = Window.partitionBy("shard", "to")
+    upto, total = F.sum("want").over(pair.orderBy("slice")), F.sum("want").over(pair)
+    part = lambda n: F.floor(limit.cast("decimal(19,0)") * n.cast("decimal(19,0)") / total)
+    shares = wants.select("shard", "to", "slice", (part(upto) - part(upto - F.col("want"))).cast("long").alias("share"))
     queue = Window.partitionBy("shard", "to", "slice").orderBy("n", "group").rowsBetween(Window.unboundedPreceding, -1)
-    queued = moves.withColumn("slice", F.pmod(F.xxhash64("group"), F.lit(slices))).withColumn("ahead", F.coalesce(F.sum("n").over(queue), F.lit(0)))
-    moved = queued.withColumn("moved", F.greatest(F.lit(0), F.least("n", F.floor(limit / slices) - F.col("ahead"))).cast("long"))
+    queued = moves.withColumn("ahead", F.coalesce(F.sum("n").over(queue), F.lit(0))).join(shares, ["shard", "to", "slice"])
+    moved = queued.withColumn("moved", F.greatest(F.lit(0), F.least("n", F.col("share") - F.col("ahead"))).cast("long"))
     split = F.array(F.struct(F.col("shard"), (F.col("n") - F.col("moved")).alias("n")), F.struct(F.col("to").alias("shard"), F.col("moved").alias("n")))
     after = moved.select("group", F.inline(split)).where("n > 0").unionByName(aimed.where("shard = to").select("group", "shard", "n"))
     return after.groupBy("group", "shard").agg(F.sum("n").alias("n"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from choicelab.llm.balanced_shards import assign_shards
+from choicelab.llm.balanced_shards import assign_shards, propagate
 from choicelab.llm.source_mixing import mix_sources
 from choicelab.llm.vector_search import DIMENSIONS_PER_BLOCK, nearest_vectors
 from choicelab.llm.web_archive import read_records, unpack_record, write_archives
@@ -68,6 +68,12 @@ def test_shards_are_even_and_keep_groups(spark, count):
         assert sum(len(homes[t]) == 1 for t in repeated) > 0.9 * len(repeated)
 
 
+def test_a_large_group_moves_whole_where_it_has_room(spark):
+    cells = spark.createDataFrame([(1, 0, 90), (1, 1, 100), (2, 0, 3), (2, 1, 4)], "group long, shard int, n long")
+    got = propagate(cells, [200, 200], slices=8).collect()
+    assert {(r.group, r.shard, r.n) for r in got} == {(1, 1, 190), (2, 1, 7)}
+
+
 def test_sharding_keeps_rows_without_an_id_and_repeated_rows(spark):
     rows = [(None, "a"), (None, "b"), (7, "c"), (7, "c"), (8, None), *[(i, text(5, i)) for i in range(20, 60)]]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
