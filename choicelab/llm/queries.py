@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .balanced_shards import assign_shards
 from .benchmark_leaks import find_leaks
+from .hard_negatives import mine_negatives
 from .language_profiles import fit_profiles, identify_language
 from .near_copies import group_near_copies
 from .quality_model import fit_quality, score_quality
+from .ranked_search import rank_documents
 from .repeated_passages import remove_repeats
 from .source_mixing import mix_sources
+from .token_counts import count_tokens
 from .toxic_terms import fit_lexicon, score_toxicity
 from .vector_search import nearest_vectors
 from .web_archive import read_records, write_archives
 
 GOOD_QUALITY = 0.3
 TOXIC = 0.7
+#: The longest text that a model with a context of 4,096 tokens reads whole.
+MOST_TOKENS = 4096
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -101,3 +108,23 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 50, with a part of the labels changed as noise."""
+    vectors = table(spark, sf_dir, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 50 == 0)
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The length of every document in bytes and tokens, and whether it is too long for one context."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    counted = count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > MOST_TOKENS).alias("over_limit"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return rank_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))

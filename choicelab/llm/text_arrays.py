@@ -93,14 +93,14 @@ def range_hash(running: tuple[np.ndarray, np.ndarray], start: np.ndarray, end: n
     return mixed((sums[end] - sums[start]) * down[start])
 
 
-def find_words(block: Block, lower: bool = True) -> Words:
-    """Runs of bytes other than space, tab, line feed, vertical tab, form feed and return.
+def find_words(block: Block, lower: bool = True, breaks: np.ndarray = IS_SPACE) -> Words:
+    """Runs of bytes outside ``breaks``: space, tab, line feed, vertical tab, form feed and return.
 
     With ``lower``, A to Z are hashed as a to z. A word never crosses two texts.
     """
     data = LOWER[block.data] if lower else block.data
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~IS_SPACE[data]
+    inside[:-1] = ~breaks[data]
     opens, closes = inside.copy(), np.zeros(len(data) + 1, dtype=bool)
     opens[1:] &= ~inside[:-1]
     closes[1:] = inside[:-1] & ~inside[1:]
