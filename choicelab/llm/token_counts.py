@@ -33,9 +33,9 @@ SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words up to this length are remembered, and so many of them at most; others are read again.
 LONGEST_KEPT = 32
-MOST_KEPT = 1 << 20
+MOST_KEPT = 1 << 19
 #: With more states than this a task starts compiling anew, which bounds its memory.
-MOST_STATES = 1 << 19
+MOST_STATES = 1 << 18
 
 
 class State(dict):
