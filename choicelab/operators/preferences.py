@@ -51,6 +51,17 @@ def preference_counts(
     return responses.groupBy(*keys).agg(*count_columns(factors, mode))
 
 
+def answer_counts(responses: DataFrame, keys: Sequence[str], factors: Sequence[Factor] = SIX_FACTORS) -> DataFrame:
+    """Wide counts per group of answers instead of rows: ``k_<f>`` and ``n_<f>`` count scenarios.
+
+    A scenario is eligible for a factor, or favours it, if any of its panel rows does, so
+    both panels and their copies count once.
+    """
+    flags = {f"{c}_{f.name}": f"{kind}_{f.name}" for f in factors for c, kind in (("k", "favours"), ("n", "eligible"))}
+    answers = factor_flags(responses, factors).groupBy(*keys, "ResponseID").agg(*[F.bool_or(c).alias(c) for c in flags.values()])
+    return answers.groupBy(*keys).agg(*[F.count_if(c).alias(name) for name, c in flags.items()])
+
+
 def to_long(wide: DataFrame, keys: Sequence[str], factors: Sequence[Factor] = SIX_FACTORS,
             prefix_k: str = "k_", prefix_n: str = "n_") -> DataFrame:
     """One row per group and factor: ``keys..., factor, k, n``."""
@@ -265,3 +276,18 @@ def standardised(responses: DataFrame, strata: Sequence[str], factors: Sequence[
     share = F.sum(F.col("w") * F.col("k") / F.col("n")) / F.sum("w")
     return weighted.groupBy(COUNTRY, "factor").agg(
         F.sum("n").alias("n"), (F.sum("k") / F.sum("n")).alias("p"), share.alias("p_standardised"), F.sum("w").alias("coverage"))
+
+
+def preference_cube(responses: DataFrame, attributes: Sequence[str], factors: Sequence[Factor] = SIX_FACTORS) -> DataFrame:
+    """Shares for every combination of ``attributes`` with all subtotals: ``grouped_by, attributes..., factor, k, n, p``.
+
+    ``grouped_by`` joins the names of the attributes that a row is grouped by with '+';
+    the others are NULL, and a NULL among those is a group of its own. Responses are
+    counted once, at the finest level; subtotals add up those counts.
+    """
+    finest = preference_counts(responses, attributes, factors)
+    counts = [c for c in finest.columns if c not in attributes]
+    used = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in attributes])
+    cube = finest.cube(*attributes).agg(used.alias("grouped_by"), *[F.sum(c).alias(c) for c in counts])
+    keys = ["grouped_by", *attributes]
+    return with_share(to_long(cube, keys, factors).where("n > 0")).select(*keys, "factor", "k", "n", "p")

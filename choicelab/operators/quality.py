@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,9 +81,12 @@ def dedupe_panels(responses: DataFrame) -> DataFrame:
     return responses.withColumn("_lh", code("LeftHand")).dropDuplicates(["ResponseID", "_lh"]).drop("_lh")
 
 
-def pair_panels(responses: DataFrame) -> DataFrame:
+def pair_panels(responses: DataFrame, codes: Sequence[str] = ()) -> DataFrame:
     """One row per scenario joining its panels into one choice.
 
+    Each of the code columns ``codes`` is added for both sides, as ``left_<column>`` and
+    ``right_<column>``.
+
     A single grouped aggregation by ``ResponseID``: copies of a panel are identical,
     so the per-side maxima are unaffected by them, and ``panels`` counts distinct
     ``LeftHand`` codes.
@@ -99,13 +104,15 @@ def pair_panels(responses: DataFrame) -> DataFrame:
         F.max(F.when(right, F.col("AttributeLevel"))).alias("right_level"),
         F.max(F.when(left, saved)).alias("left_saved"),
         F.max(F.when(right, saved)).alias("right_saved"),
+        *[F.max(F.when(side, code(c))).alias(f"{name}_{c}") for c in codes for name, side in (("left", left), ("right", right))],
     )
     spared = (
         F.when((F.col("panels") == 2) & (F.col("left_saved") == 1) & (F.col("right_saved") == 0), F.col("left_level"))
         .when((F.col("panels") == 2) & (F.col("left_saved") == 0) & (F.col("right_saved") == 1), F.col("right_level"))
     )
     return g.select("ResponseID", "UserID", "UserCountry3", "ScenarioType", "panels", "left_level", "right_level",
-                    "left_saved", "right_saved", spared.alias("spared_level"))
+                    "left_saved", "right_saved", spared.alias("spared_level"),
+                    *[f"{side}_{c}" for c in codes for side in ("left", "right")])
 
 
 def session_summary(responses: DataFrame, full_length: int = 13) -> DataFrame:

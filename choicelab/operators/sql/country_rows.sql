@@ -1,2 +1,2 @@
 -- Rows of the example country.
-SELECT ResponseID, LeftHand, UserID, UserCountry3, Saved, submitted_at FROM responses WHERE UserCountry3 = 'MEN'
+SELECT * FROM responses WHERE UserCountry3 = 'MEN'

@@ -1,2 +1,2 @@
 -- One row per panel.
-SELECT DISTINCT ON (ResponseID, TRY_CAST(trim(LeftHand) AS DOUBLE)) ResponseID, LeftHand, UserID, ExtendedSessionID, UserCountry3, ScenarioType, AttributeLevel, Saved, submitted_at FROM responses
+SELECT DISTINCT ON (ResponseID, TRY_CAST(trim(LeftHand) AS DOUBLE)) * FROM responses

@@ -1,2 +1,2 @@
 -- The first 9,999 rows in arrival order, as a 10,000-line extract holds.
-SELECT ResponseID, LeftHand, UserID, UserCountry3, Saved, submitted_at FROM responses ORDER BY submitted_at, ResponseID, LeftHand LIMIT 9999
+SELECT * FROM responses ORDER BY submitted_at, ResponseID, LeftHand LIMIT 9999

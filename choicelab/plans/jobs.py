@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,18 +128,29 @@ def write_head_extract(spark: SparkSession, source: str, lines: int = 10_000,
     return back, target
 
 
+def write_text_report(table: DataFrame, uri: str, title: str, sort_by: Sequence[str | Column]) -> None:
+    """Write a small table as a title and a Markdown table in one text file, rows sorted by ``sort_by``.
+
+    Numbers are written in full, so that ``read_text_report`` returns them unchanged. Only
+    for reports of bounded size: all rows go through one task. Text must not hold ``|``.
+    """
+    line = lambda cells: F.concat(F.lit("| "), F.concat_ws(" | ", *cells), F.lit(" |"))
+    order = Window.orderBy(*sort_by)
+    body = table.select(F.row_number().over(order).alias("at"), line([F.coalesce(F.col(c).cast("string"), F.lit("")) for c in table.columns]).alias("value"))
+    names = "| " + " | ".join(table.columns) + " |"
+    top = table.sparkSession.createDataFrame([(-2, title), (-1, names), (0, "|" + " --- |" * len(table.columns))], "at int, value string")
+    top.unionByName(body).repartition(1).sortWithinPartitions("at").select("value").write.mode("overwrite").text(uri)
+
+
+def read_text_report(spark: SparkSession, uri: str, schema: T.StructType) -> DataFrame:
+    """The table of a text report; an empty cell is NULL."""
+    head = ["| " + " | ".join(schema.names) + " |", "|" + " --- |" * len(schema)]
+    lines = spark.read.text(uri).where(F.startswith("value", F.lit("| ")) & ~F.col("value").isin(head))
+    cells = F.split("value", r"\|")
+    return lines.select(*[F.nullif(F.trim(cells[i + 1]), F.lit("")).cast(f.dataType).alias(f.name) for i, f in enumerate(schema)])
+
+
 def write_matrix_report(matrix: DataFrame, uri: str, title: str) -> None:
-    """Write a p-value matrix (at most a few rows) as a Markdown table in one text file."""
-    names = [CLUSTER_NAMES[c] for c in sorted(CLUSTER_NAMES)]
-    order = F.when(F.col("cluster_name") == names[0], 0)
-    for i, n in enumerate(names[1:], start=1):
-        order = order.when(F.col("cluster_name") == n, i)
-    cells = [F.coalesce(F.format_number(F.col(n), 6), F.lit("")) for n in names]
-    line = F.concat_ws(" | ", F.col("cluster_name"), *cells)
-    body = matrix.select(order.alias("_o"), F.concat(F.lit("| "), line, F.lit(" |")).alias("value"))
-    spark = matrix.sparkSession
-    head = spark.createDataFrame(
-        [(-3, f"{title}"), (-2, "| cluster | " + " | ".join(names) + " |"),
-         (-1, "|" + " --- |" * (len(names) + 1))], "_o int, value string")
-    head.unionByName(body).repartition(1).sortWithinPartitions("_o").select("value").write.mode(
-        "overwrite").text(uri)
+    """Write a p-value matrix between clusters as a text report, in the order of the cluster ids."""
+    names = F.array(*[F.lit(CLUSTER_NAMES[c]) for c in sorted(CLUSTER_NAMES)])
+    write_text_report(matrix, uri, title, [F.array_position(names, F.col("cluster_name"))])

@@ -305,12 +305,11 @@ def significance_by_factor(spark: SparkSession, base_dir: str) -> DataFrame:
     return inference.significance(welch_means(spark, base_dir))
 
 
-def _saved_matrix(tests: DataFrame, run: str, name: str, title: str) -> DataFrame:
-    """The comparison factor's p-value matrix, saved as a table and as a text report."""
-    inference.pvalue_matrix(tests, [COMPARISON_FACTOR]).drop("factor").write.mode("overwrite").parquet(f"{run}/{name}.parquet")
-    stored = tests.sparkSession.read.parquet(f"{run}/{name}.parquet")
-    jobs.write_matrix_report(stored, f"{run}/{name}.md", f"Welch p-values, {COMPARISON_FACTOR}, {title}")
-    return stored
+def _saved_matrix(tests: DataFrame, run: str, name: str, title: str, factor: str = COMPARISON_FACTOR) -> DataFrame:
+    """The p-value matrix of one factor, saved as a text report and read back."""
+    matrix = inference.pvalue_matrix(tests, [factor]).drop("factor")
+    jobs.write_matrix_report(matrix, f"{run}/{name}.md", f"Welch p-values, {factor}, {title}")
+    return jobs.read_text_report(tests.sparkSession, f"{run}/{name}.md", matrix.schema)
 
 
 def cluster_comparison_means(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -349,14 +348,17 @@ def cluster_comparison_resampled(spark: SparkSession, base_dir: str) -> DataFram
     return _saved_matrix(tests, run_folder(spark, "cluster_comparison_resampled"), "matrix", "response-weighted draws")
 
 
-def comparison_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Both comparisons of the gender factor, on country shares and on weighted draws, saved and read back cell by cell."""
-    run = run_folder(spark, "comparison_reports")
-    _units(spark, base_dir).where(F.col("factor") == COMPARISON_FACTOR).write.parquet(f"{run}/units.parquet")
-    units = spark.read.parquet(f"{run}/units.parquet")
-    means = _saved_matrix(inference.welch_between_clusters(units), run, "means", "country means")
+def comparison_reports(spark: SparkSession, base_dir: str, factor: str = COMPARISON_FACTOR, run: str | None = None) -> DataFrame:
+    """Both comparisons of a factor, on country shares and on weighted draws, as text reports read back cell by cell.
+
+    The reports are ``means.md`` and ``draws.md`` in the folder of ``run``.
+    """
+    folder = run_folder(spark, "comparison_reports", run)
+    _units(spark, base_dir).where(F.col("factor") == factor).write.mode("overwrite").parquet(f"{folder}/units.parquet")
+    units = spark.read.parquet(f"{folder}/units.parquet")
+    means = _saved_matrix(inference.welch_between_clusters(units), folder, "means", "country means", factor)
     drawn = inference.welch_between_clusters(sampling.weighted_resample(units, SEED), weight="draws")
-    draws = _saved_matrix(drawn, run, "draws", "response-weighted draws")
+    draws = _saved_matrix(drawn, folder, "draws", "response-weighted draws", factor)
 
     def cells(matrix: DataFrame, value: str) -> DataFrame:
         names = [c for c in matrix.columns if c != "cluster_name"]
@@ -443,9 +445,7 @@ def quarantine_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.dedupe_panels(_responses(spark, base_dir)).select(
-        "ResponseID", "LeftHand", "UserID", "ExtendedSessionID", "UserCountry3", "ScenarioType",
-        "AttributeLevel", "Saved", "submitted_at")
+    return quality.dedupe_panels(_responses(spark, base_dir))
 
 
 def pair_panels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -468,7 +468,7 @@ def head_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     run = run_folder(spark, "head_extract")
     back, _ = jobs.write_head_extract(spark, table_path(base_dir, "responses"), EXTRACT_LINES, run)
-    return back.select(*ROW_COLUMNS)
+    return back
 
 
 def export_responses_by_country(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
@@ -548,7 +548,7 @@ def respondent_profiling(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def country_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return selection.country_rows(_responses(spark, base_dir), EXAMPLE_COUNTRY).select(*ROW_COLUMNS)
+    return selection.country_rows(_responses(spark, base_dir), EXAMPLE_COUNTRY)
 
 
 def scenario_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from choicelab.operators.sql import available, expected_sql
-from choicelab.plans import queries
+from choicelab.plans import queries, studies
 from tests.helpers import as_bag
 
 FOLDERS = ["odd", "sf0.001"]
@@ -23,7 +23,7 @@ def tables(request, data_root):
 @pytest.mark.parametrize("name", available())
 def test_query_matches_expected_sql(spark, tables, name):
     folder, con = tables
-    got = getattr(queries, name)(spark, folder)
+    got = getattr(queries if hasattr(queries, name) else studies, name)(spark, folder)
     want = con.execute(expected_sql(name))
     cols = [d[0] for d in want.description]
     want_rows = want.fetchall()

@@ -9,7 +9,7 @@ from choicelab.operators import groups, inference, models
 from choicelab.operators import respondent_units as ru
 from choicelab.operators.preferences import country_preferences, report_columns
 from choicelab.plans.country_report import run_country_report
-from choicelab.plans.jobs import write_matrix_report
+from choicelab.plans.jobs import read_text_report, write_matrix_report, write_text_report
 from choicelab.sources.tables import read_clusters, read_responses, table_path
 from tests.helpers import as_bag, response_rows
 
@@ -36,8 +36,16 @@ def test_matrix_report_text(spark, scratch):
     m = inference.pvalue_matrix(inference.welch_between_clusters(units), ["gender"]).drop("factor")
     write_matrix_report(m, f"{scratch}/m.md", "title")
     text = open(glob.glob(f"{scratch}/m.md/part-*")[0]).read().splitlines()
-    assert text[0] == "title" and text[1].startswith("| cluster | West | East | South")
-    assert text[3].startswith("| West | 0.000000 |") and len(text) == 6
+    assert text[0] == "title" and text[1].startswith("| cluster_name | West | East | South")
+    assert text[3].startswith("| West | 0.0 |") and len(text) == 6
+    assert as_bag(read_text_report(spark, f"{scratch}/m.md", m.schema).collect(), 17) == as_bag(m.collect(), 17)
+
+
+def test_text_report_reads_back_to_the_same_values(spark, scratch):
+    rows = [("b", 1e-9, None, 3), ("a", 0.1 + 0.2, True, None), ("--- c", 1.2345678901234567e-300, False, -1)]
+    table = spark.createDataFrame(rows, "name string, p double, significant boolean, n int")
+    write_text_report(table, f"{scratch}/r.md", "A title", ["name"])
+    assert set(map(tuple, read_text_report(spark, f"{scratch}/r.md", table.schema).collect())) == set(rows)
 
 
 def test_bootstrap_intervals_cover_point_and_repeat(spark, data_root):
