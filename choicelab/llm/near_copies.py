@@ -7,12 +7,11 @@ or more; a group is everything reachable by links. The work has three parts:
    run hash in each of 126 ranges of hash values) and keys made of three neighbouring
    sketch values. Classes that share a key are tied to the key's first class if their
    sketches agree enough, and ties make families. Where a passage that many documents
-   hold brings unlike classes under one key, those that the first refuses are looked up
-   again under finer keys, which add more sketch values, until every key is left with
-   one family. Similar sets mostly stay together under finer keys and unlike ones part
-   fast, so no key's classes are compared pair by pair. This only picks what to compare:
-   similar sets end up in different families with a chance below one in 10**12, as for
-   colliding hashes.
+   hold brings unlike classes under one key, those that the first refuses are compared with
+   each other by their sketches if they are few. If they are many, they are looked up again
+   under finer keys, which add more sketch values and part unlike classes fast. This only
+   picks what to compare: at a similarity of 0.8, two sketches agree in 0.8 of their values on
+   average, with a deviation below 0.04, and half of them is enough.
 2. Within a family the sets are joined exactly by signature trees.
 3. Families larger than a block are compared in blocks: each with the first block, then
    whatever is outside that block's largest group with all blocks. No task gets more
@@ -44,9 +43,12 @@ BAND = 3
 SMALL = 20
 AGREEMENT = 0.4
 #: A class that agrees with a key's first by less may still be similar to one that the first refuses.
-CERTAIN = 0.6
+CERTAIN = 0.7
 #: Finer keys made of a key, and sketch values in each: similar sets share four of them on average, unlike ones less than one.
 FINER = 8
+#: So many classes of one key at most are compared pair by pair, and tied if their sketches agree by this much.
+FEW = 256
+LIKELY = 0.5
 BLOCK = 128
 LOWEST = np.arange(RANGES, dtype=np.uint64) << np.uint64(57)
 BAND_SALT = np.arange(RANGES // BAND, dtype=np.uint64) * BASE
@@ -106,6 +108,28 @@ def finer_keys(keys: np.ndarray, sketches: np.ndarray) -> np.ndarray:
     return out
 
 
+def likely_pairs(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows whose sketches agree, as few as connect all rows that do."""
+    groups, left, right = Groups(list(range(len(sketches)))), [], []
+    filled = sketches != 0
+    for i in range(len(sketches) - 1):
+        equal = ((sketches[i] == sketches[i + 1 :]) & filled[i]).sum(axis=1)
+        either = (filled[i] | filled[i + 1 :]).sum(axis=1)
+        for j in (i + 1 + np.flatnonzero(equal >= LIKELY * either)).tolist():
+            if groups.find(i) != groups.find(j):
+                groups.join(i, j)
+                left.append(i)
+                right.append(j)
+    return np.array(left, dtype=np.int64), np.array(right, dtype=np.int64)
+
+
+def _pair_up(table: pa.Table) -> pa.Table:
+    """Ties between the classes of one key."""
+    table = table.sort_by("id")
+    a, b = likely_pairs(table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, RANGES))
+    return pa.table({"a": table["id"].take(pa.array(a)), "b": table["id"].take(pa.array(b))})
+
+
 def _finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sketches = batch["sketch"].flatten().to_numpy().reshape(-1, RANGES)
@@ -170,7 +194,7 @@ def candidate_families(classes: DataFrame) -> DataFrame:
     pairs = F.arrays_zip("sketch", "other")
     equal = F.size(F.filter(pairs, lambda p: (p["sketch"] == p["other"]) & (p["sketch"] != 0)))
     either = F.size(F.filter(pairs, lambda p: (p["sketch"] != 0) | (p["other"] != 0)))
-    families = None
+    links = None
     for level in count():
         shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").select("key", "lead")
         ties = keys.join(shared, "key").where("id <> lead").groupBy("id", "lead").agg(F.collect_set("key").alias("keys"))
@@ -178,18 +202,19 @@ def candidate_families(classes: DataFrame) -> DataFrame:
         scored = both.select("id", "lead", "keys", (equal / either).alias("agreement"))
         scored = stored(scored.withColumn("keys", F.when(F.col("agreement") < CERTAIN, F.col("keys"))), f"copy-ties-{level}")
         near = scored.where(F.col("agreement") >= AGREEMENT).select(F.col("id").alias("a"), F.col("lead").alias("b"))
-        if families is None:
-            families = connected_components(near)
-        elif not near.isEmpty():
-            families = connected_components(near.unionByName(families.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-        if scored.where(F.col("agreement") < AGREEMENT).isEmpty():
-            break
+        families = connected_components(near if links is None else links.unionByName(near))
+        links = families.select(F.col("id").alias("a"), F.col("component").alias("b"))
+
         left = scored.select("id", F.explode("keys").alias("key")).join(families, "id", "left").withColumn("family", F.coalesce("component", "id"))
-        mixed_keys = left.groupBy("key").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most").select("key")
-        left = stored(left.select("id", "key").join(mixed_keys, "key", "left_semi"), f"copy-refused-{level}")
-        if left.isEmpty():
+        unsettled = left.groupBy("key").agg(F.min("family").alias("least"), F.max("family").alias("most"), F.count("*").alias("n")).where("least < most").select("key", "n")
+        left = stored(left.select("id", "key").join(unsettled, "key").join(sketches, "id"), f"copy-refused-{level}")
+        pairs = stored(left.where(F.col("n") <= FEW).groupBy("key").applyInArrow(_pair_up, "a long, b long").distinct(), f"copy-pairs-{level}")
+        links = links.unionByName(pairs)
+        keys = stored(left.where(F.col("n") > FEW).mapInArrow(_finer, "id long, key long"), f"copy-keys-{level}")
+        if keys.isEmpty():
             break
-        keys = stored(left.join(sketches, "id").select("id", "key", "sketch").mapInArrow(_finer, "id long, key long"), f"copy-keys-{level}")
+    if not pairs.isEmpty():
+        families = connected_components(links)
     return families.withColumnRenamed("component", "family")
 
 
