@@ -4,14 +4,16 @@ Two documents link when their sets of five-word runs have a Jaccard similarity o
 or more; a group is everything reachable by links. The work has three parts:
 
 1. Documents with equal sets become one class. Each class gets a sketch (the smallest
-   run hash in each of 126 ranges of hash values) and keys made of three neighbouring
-   sketch values. Classes that share a key are tied to the key's first class if their
-   sketches agree enough, and ties make families. Where a passage that many documents
-   hold brings unlike classes under one key, those that the first refuses are compared with
-   each other by their sketches if they are few. If they are many, they are looked up again
-   under finer keys, which add more sketch values and part unlike classes fast. This only
-   picks what to compare: at a similarity of 0.8, two sketches agree in 0.8 of their values on
-   average, with a deviation below 0.04, and half of them is enough.
+   run hash in each of 128 ranges of hash values) and keys made of four of its values.
+   Classes that share a key are tied to the key's first class if their sketches agree
+   enough, and ties make families. A passage that many documents hold can bring unlike
+   classes under one key. Those that the first refuses are compared with each other by
+   their sketches if they are few. If they are many, they are looked up again under keys of
+   more values, which part unlike classes fast; each level makes a fixed number of keys
+   for a class. A crowd that outlasts the last level is one family.
+   All this only picks what to compare. In 400,000 random draws, the keys of the first level
+   missed a pair of similarity 0.8 with a chance of 5 in 10**8, those of the others up to
+   1 in 10**4.
 2. Within a family the sets are joined exactly by signature trees.
 3. Families larger than a block are compared in blocks: each with the first block, then
    whatever is outside that block's largest group with all blocks. No task gets more
@@ -19,57 +21,65 @@ or more; a group is everything reachable by links. The work has three parts:
 
 Edge cases: NULL, empty and wordless texts have no runs and link with nothing, not even
 each other. A text of fewer than five words has all its words as its one run. Repeated
-texts are linked. Keys are unique. Only the key and text columns are read.
+texts are linked. Rows that repeat a key are returned as often, all in one group. A row
+without a key is in the group of its equals, or in none. Only the key and text columns are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .signature_tree import PERCENT, Groups, build_tree, join_trees
+from .signature_tree import Groups, build_tree, join_trees
 from .stored import stored
 from .text_arrays import BASE, FOLD, mixed, shingle_sets, text_blocks
 
 WORDS = 5
-RANGES = 126
-BAND = 3
-SMALL = 20
+RANGES = 128
+#: Sketch values in a key, and keys of a class, at each level.
+LEVELS = ((4, 48), (7, 144), (10, 288), (13, 576))
+#: A class joins the family of a key's first class if their sketches agree by this much.
 AGREEMENT = 0.4
 #: A class that agrees with a key's first by less may still be similar to one that the first refuses.
 CERTAIN = 0.7
-#: Finer keys made of a key, and sketch values in each: similar sets share four of them on average, unlike ones less than one.
-FINER = 8
 #: So many classes of one key at most are compared pair by pair, and tied if their sketches agree by this much.
 FEW = 256
 LIKELY = 0.5
 BLOCK = 128
 LOWEST = np.arange(RANGES, dtype=np.uint64) << np.uint64(57)
-BAND_SALT = np.arange(RANGES // BAND, dtype=np.uint64) * BASE
 #: Orders in which to look for a range that is not empty.
-ORDERS = mixed(np.arange(1, 1024 * RANGES + 1, dtype=np.uint64) * BASE).reshape(1024, RANGES).argsort(axis=1).astype(np.uint8)
+ORDERS = mixed(np.arange(1, 256 * RANGES + 1, dtype=np.uint64) * BASE).reshape(256, RANGES).argsort(axis=1)
 
 
-def sketch(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least hash in each range (0: none) of a sorted set, and the keys under which to look for similar sets.
-
-    Sets too small to fill the ranges also get their first runs as keys: of two similar
-    sets, one must be among them.
-    """
+def sketch(own: np.ndarray) -> np.ndarray:
+    """The least hash in each range (0: none) of a sorted set."""
     at = np.searchsorted(own, LOWEST)
     least = own[np.minimum(at, len(own) - 1)]
-    least = np.where((at < len(own)) & (least >> np.uint64(57) == LOWEST >> np.uint64(57)), least, np.uint64(0))
-    bands = least.reshape(-1, BAND)
-    keys = mixed((bands[:, 0] * FOLD + bands[:, 1]) * FOLD + bands[:, 2] + BAND_SALT)[bands.any(axis=1)]
-    if len(own) < SMALL:
-        keys = np.concatenate([keys, own[: len(own) - -(-PERCENT * len(own) // 100) + 1]])
-    return least, keys
+    return np.where((at < len(own)) & (least >> np.uint64(57) == LOWEST >> np.uint64(57)), least, np.uint64(0))
+
+
+def sketch_keys(least: np.ndarray, level: int) -> np.ndarray:
+    """The keys of a sketch: each mixes values found by looking through the ranges in some of the orders.
+
+    Two sets find the same value in an order as often as their sketches agree, however few
+    ranges they fill.
+    """
+    values, number = LEVELS[level]
+    orders = ORDERS[: min(len(ORDERS), values * number)]
+    at = orders[:, 0] if least.all() else orders[np.arange(len(orders)), (least != 0)[orders].argmax(axis=1)]
+    found = mixed(least[at] * FOLD + at.astype(np.uint64))
+    picks = (mixed(np.arange(1, values * number + 1, dtype=np.uint64) * FOLD) % np.uint64(len(orders))).reshape(values, number)
+    keys = np.arange(number, dtype=np.uint64) * BASE
+    for pick in picks.astype(np.int64):
+        keys = keys * FOLD + found[pick]
+    return mixed(keys)
 
 
 def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,9 +90,9 @@ def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 size.append(len(own))
                 if len(own):
                     same.append(np.array([mixed(own).sum(), mixed(own ^ FOLD).sum()], dtype=np.uint64).tobytes())
-                    least, found = sketch(own)
+                    least = sketch(own)
                     values.append((least % np.uint64(127) + (least > 0)).astype(np.int8))
-                    keys.append(found.view(np.int64))
+                    keys.append(sketch_keys(least, 0).view(np.int64))
                 else:
                     same.append(None)
                     values.append(np.zeros(0, np.int8))
@@ -91,21 +101,18 @@ def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, pa.array(size, pa.int64()), pa.array(same, pa.binary()), pa.array(values, pa.list_(pa.int8())), pa.array(keys, pa.list_(pa.int64()))], names=["id", "n", "same", "sketch", "keys"])
 
 
-def finer_keys(keys: np.ndarray, sketches: np.ndarray) -> np.ndarray:
-    """``FINER`` keys for each key and sketch (a row each), made of the key and ``BAND`` sketch values.
+def _matrix(column: pa.Array) -> np.ndarray:
+    """A column of sketches as a matrix."""
+    return column.flatten().to_numpy().reshape(-1, RANGES)
 
-    The key says which values: the first that is not empty in each of several orders of
-    the ranges. Two sets have it in common as often as their sketches agree.
-    """
-    rows, empty = np.arange(len(keys)), sketches == 0
-    out = np.empty((len(keys), FINER), dtype=np.uint64)
-    for i in range(FINER):
-        own = mixed(keys + np.uint64(i + 1) * BASE)
-        for _ in range(BAND):
-            at = np.where(empty, np.uint8(255), ORDERS[own >> np.uint64(54)]).argmin(axis=1)
-            own = mixed(own * FOLD + (at * 128 + sketches[rows, at]).astype(np.uint64))
-        out[:, i] = own
-    return out
+
+def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How far the sketches of each two classes agree, and their shared keys unless that settles them."""
+    for batch in batches:
+        own, other = _matrix(batch["sketch"]), _matrix(batch["other"])
+        agreement = ((own == other) & (own != 0)).sum(axis=1) / ((own != 0) | (other != 0)).sum(axis=1)
+        keys = pc.if_else(pa.array(agreement < CERTAIN), batch["keys"], pa.scalar(None, batch["keys"].type))
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["lead"], pa.array(agreement), keys], names=["id", "lead", "agreement", "keys"])
 
 
 def likely_pairs(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,16 +133,15 @@ def likely_pairs(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _pair_up(table: pa.Table) -> pa.Table:
     """Ties between the classes of one key."""
     table = table.sort_by("id")
-    a, b = likely_pairs(table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, RANGES))
+    a, b = likely_pairs(_matrix(table["sketch"].combine_chunks()))
     return pa.table({"a": table["id"].take(pa.array(a)), "b": table["id"].take(pa.array(b))})
 
 
-def _finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _next_keys(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sketches = batch["sketch"].flatten().to_numpy().reshape(-1, RANGES)
-        found = finer_keys(batch["key"].to_numpy().view(np.uint64), sketches)
-        ids = np.repeat(batch["id"].to_numpy(), FINER)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found.ravel().view(np.int64))], names=["id", "key"])
+        for id, own in zip(batch["id"].to_pylist(), _matrix(batch["sketch"]).astype(np.uint64)):
+            keys = sketch_keys(own, level).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), id)), pa.array(keys)], names=["id", "key"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,33 +195,30 @@ def _link_rest(table: pa.Table) -> pa.Table:
 
 def candidate_families(classes: DataFrame) -> DataFrame:
     """``id`` and ``family`` of the classes (``id``, ``sketch``, ``keys``) that may have a similar set elsewhere."""
-    keys = classes.select("id", F.explode("keys").alias("key"))
     sketches = classes.select("id", "sketch")
-    pairs = F.arrays_zip("sketch", "other")
-    equal = F.size(F.filter(pairs, lambda p: (p["sketch"] == p["other"]) & (p["sketch"] != 0)))
-    either = F.size(F.filter(pairs, lambda p: (p["sketch"] != 0) | (p["other"] != 0)))
-    links = None
-    for level in count():
+    keys, links = classes.select("id", F.explode("keys").alias("key")), []
+    for level in range(len(LEVELS)):
         shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").select("key", "lead")
-        ties = keys.join(shared, "key").where("id <> lead").groupBy("id", "lead").agg(F.collect_set("key").alias("keys"))
-        both = ties.join(sketches, "id").join(sketches.select(F.col("id").alias("lead"), F.col("sketch").alias("other")), "lead")
-        scored = both.select("id", "lead", "keys", (equal / either).alias("agreement"))
-        scored = stored(scored.withColumn("keys", F.when(F.col("agreement") < CERTAIN, F.col("keys"))), f"copy-ties-{level}")
-        near = scored.where(F.col("agreement") >= AGREEMENT).select(F.col("id").alias("a"), F.col("lead").alias("b"))
-        families = connected_components(near if links is None else links.unionByName(near))
-        links = families.select(F.col("id").alias("a"), F.col("component").alias("b"))
-
-        left = scored.select("id", F.explode("keys").alias("key")).join(families, "id", "left").withColumn("family", F.coalesce("component", "id"))
-        unsettled = left.groupBy("key").agg(F.min("family").alias("least"), F.max("family").alias("most"), F.count("*").alias("n")).where("least < most").select("key", "n")
-        left = stored(left.select("id", "key").join(unsettled, "key").join(sketches, "id"), f"copy-refused-{level}")
-        pairs = stored(left.where(F.col("n") <= FEW).groupBy("key").applyInArrow(_pair_up, "a long, b long").distinct(), f"copy-pairs-{level}")
-        links = links.unionByName(pairs)
-        keys = stored(left.where(F.col("n") > FEW).mapInArrow(_finer, "id long, key long"), f"copy-keys-{level}")
-        if keys.isEmpty():
+        met = keys.join(shared, "key").where("id <> lead").groupBy("id", "lead").agg(F.collect_set("key").alias("keys"))
+        both = met.join(sketches, "id").join(sketches.select(F.col("id").alias("lead"), F.col("sketch").alias("other")), "lead")
+        scored = stored(both.mapInArrow(_agreement, "id long, lead long, agreement double, keys array<long>"), f"copy-ties-{level}")
+        links.append(scored.where(F.col("agreement") >= AGREEMENT).select(F.col("id").alias("a"), F.col("lead").alias("b")))
+
+        # Under a key that refuses nobody, all are in one family already.
+        left = scored.select("id", "agreement", F.explode("keys").alias("key"))
+        crowds = left.groupBy("key").agg(F.count("*").alias("n"), F.min("agreement").alias("least"), F.min("id").alias("first"))
+        left = stored(left.select("id", "key").join(crowds.where((F.col("n") > 1) & (F.col("least") < AGREEMENT)).drop("least"), "key"), f"copy-refused-{level}")
+        few = left.where(F.col("n") <= FEW).join(sketches, "id").groupBy("key").applyInArrow(_pair_up, "a long, b long")
+        links.append(stored(few, f"copy-pairs-{level}"))
+        left = left.where(F.col("n") > FEW)
+        if left.isEmpty():
             break
-    if not pairs.isEmpty():
-        families = connected_components(links)
-    return families.withColumnRenamed("component", "family")
+        if level + 1 < len(LEVELS):
+            crowded = left.select("id").distinct().join(sketches, "id")
+            keys = stored(crowded.mapInArrow(partial(_next_keys, level=level + 1), "id long, key long"), f"copy-keys-{level + 1}")
+    else:
+        links.append(left.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    return connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("component", "family")
 
 
 def link_families(sets: DataFrame) -> DataFrame:
@@ -259,5 +262,5 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     repeats = whole.where("first <> id").select("id")
     families = stored(candidate_families(facts.where("n > 0").join(repeats, "id", "left_anti")), "copy-families")
     sets = texts.join(families, "id").mapInArrow(_sets, "id long, family long, runs array<long>")
-    linked = link_families(sets).select(F.col("id").alias("first"), "component")
+    linked = link_families(sets).groupBy(F.col("id").alias("first")).agg(F.min("component").alias("component"))
     return whole.join(linked, "first", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))

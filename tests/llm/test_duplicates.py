@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from choicelab.llm import components
 from choicelab.llm.benchmark_leaks import RADIUS, SIMILARITY, build_index, find_leaks, fingerprint, leaks_in, within_radius, without_leaks
 from choicelab.llm.components import connected_components
 from choicelab.llm.near_copies import BLOCK, _link_block, group_near_copies
@@ -42,7 +43,9 @@ def brute_groups(texts: list[str | None]) -> list[tuple[int, int]]:
     return [(len(s), groups.find(i)) for i, s in enumerate(sets)]
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("at_once", [1 << 21, 60, 0])
+def test_components_of_chains_and_stars(spark, monkeypatch, at_once):
+    monkeypatch.setattr(components, "AT_ONCE", at_once)
     edges = [(i + 1, i) for i in range(40)] + [(100, x) for x in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     want = {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)} | {200: 200, 201: 200}
@@ -84,6 +87,13 @@ def test_near_copies_equal_brute_force(spark):
     assert group_near_copies(frame(spark, [])).count() == 0
 
 
+def test_near_copies_of_repeated_and_missing_keys(spark):
+    own = words(30, 4)
+    rows = [(1, text(30, 4)), (1, text(30, 4)), (2, edited(own, [0], "z")), (3, text(30, 5)), (3, text(30, 5)), (None, text(30, 6)), (None, text(30, 4)), (4, None), (4, None)]
+    got = [tuple(r) for r in group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(got, key=str) == sorted([(1, 26, 1), (1, 26, 1), (2, 26, 1), (3, 26, 3), (3, 26, 3), (None, 26, None), (None, 26, 1), (4, 0, 4), (4, 0, 4)], key=str)
+
+
 def test_near_copies_of_a_crowded_family(spark):
     """More near copies of one text than a block takes, and some that link only to each other."""
     base = words(100, 5)
