@@ -53,6 +53,8 @@ CERTAIN = 0.7
 FEW = 256
 LIKELY = 0.5
 BLOCK = 128
+#: Up to so many ids (16 bytes each) go to every executor, so that only the texts they name are shuffled.
+BROADCAST_ROWS = 1 << 22
 LOWEST = np.arange(RANGES, dtype=np.uint64) << np.uint64(57)
 #: Orders in which to look for a range that is not empty.
 ORDERS = mixed(np.arange(1, 256 * RANGES + 1, dtype=np.uint64) * BASE).reshape(256, RANGES).argsort(axis=1)
@@ -260,7 +262,10 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     whole = facts.select("id", "n", "same").join(copies, "same", "left").select("id", "n", F.coalesce("first", "id").alias("first"))
     whole = stored(whole, "copy-members")
     repeats = whole.where("first <> id").select("id")
-    families = stored(candidate_families(facts.where("n > 0").join(repeats, "id", "left_anti")), "copy-families")
+    classes = stored(facts.where("n > 0").select("id", "sketch", "keys").join(repeats, "id", "left_anti"), "copy-distinct")
+    families = stored(candidate_families(classes), "copy-families")
+    if families.count() <= BROADCAST_ROWS:
+        families = F.broadcast(families)
     sets = texts.join(families, "id").mapInArrow(_sets, "id long, family long, runs array<long>")
     linked = link_families(sets).groupBy(F.col("id").alias("first")).agg(F.min("component").alias("component"))
     return whole.join(linked, "first", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))

@@ -7,7 +7,7 @@ from .made_up import text, words
 
 def test_pipeline_keeps_one_of_each_clean_document(spark, scratch):
     item = text(40, 900)
-    copy = words(60, 7)
+    copy = words(60, 904)
     docs = [(i, text(60, i)) for i in range(200)]
     docs += [(200, " ".join(copy)), (201, " ".join([*copy[:-1], "other"])), (202, f"{text(30, 901)} {item} {text(30, 902)}")]
     docs += [docs[5], docs[5], (None, text(60, 903)), (None, text(60, 903)), (300, None), (301, "")]
