@@ -26,9 +26,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies.
+
+    Rows that repeat an id and its text are one document. Those without an id stay, once for each text.
+    """
     repeats = group_near_copies(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti")
+    kept = docs.join(repeats, "doc_id", "left_anti")
+    again = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select(F.col("doc_id").alias("again"))
+    if again.isEmpty():
+        return kept
+    once = kept.join(again, kept["doc_id"].eqNullSafe(again["again"]), "left_anti")
+    return once.unionByName(kept.join(again, kept["doc_id"].eqNullSafe(again["again"]), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
