@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from choicelab.functions.codes import stated_age, unstated, utc_day
 from choicelab.functions.factors import SIX_FACTORS
-from choicelab.operators import effects, groups, indicators, inference, permutation, predictions, shifts, shrinkage
+from choicelab.functions.numeric import round_places
+from choicelab.operators import cohorts, correlations, effects, groups, indicators, inference, permutation, predictions, shifts, shrinkage, tree
 from choicelab.operators import preferences as prefs
 from choicelab.operators import respondent_types as types_ops
+from choicelab.plans import queries
 from choicelab.plans.jobs import read_text_report, write_text_report
 from choicelab.plans.workspace import run_folder
 from choicelab.sources.tables import read_clusters, read_indices, read_responses
@@ -110,3 +112,36 @@ def demographic_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = read_responses(spark, base_dir).withColumns(
         {"country": F.col("UserCountry3"), "gender": stated("Review_gender"), "age_band": band, "education": stated("Review_education")})
     return prefs.preference_cube(rows, ["country", "gender", "age_band", "education"])
+
+
+def factor_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the six preferences go together, among respondents and among countries."""
+    responses, countries = read_responses(spark, base_dir), read_clusters(spark, base_dir)
+    counts = prefs.preference_counts(responses, ["UserID"])
+    respondents = counts.select(*[F.try_divide(F.col(f"k_{f.name}"), F.col(f"n_{f.name}")).alias(f"p_{f.name}") for f in SIX_FACTORS])
+    listed = prefs.country_preferences(responses, countries.select("ISO3").distinct())
+    levels = [correlations.share_correlations(units).select(F.lit(level).alias("level"), "*") for level, units in (("respondent", respondents), ("country", listed))]
+    return levels[0].unionByName(levels[1])
+
+
+def indicator_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether countries' preferences rise or fall with each development indicator."""
+    scores = indicators.indicator_scores(read_indices(spark, base_dir), read_clusters(spark, base_dir))
+    scores = scores.groupBy("indicator", "ISO3").agg(F.min("score").alias("score"))
+    shares = groups.country_counts_long(read_responses(spark, base_dir)).withColumnRenamed("UserCountry3", "ISO3")
+    return correlations.rank_correlations(scores.join(shares, "ISO3"), ["indicator", "factor"], "score", "p")
+
+
+def preferences_over_time_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the preferences of each age band change over the survey's years, to tell ageing from change of mind."""
+    band = (F.floor(stated_age("Review_age") / 10) * 10).cast("int")
+    rows = read_responses(spark, base_dir).withColumns({"age_band": band, "year": F.year(utc_day("submitted_at"))})
+    return cohorts.changes_by_year(rows.where("age_band IS NOT NULL"), "age_band")
+
+
+def country_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The backbone of the cultural map: the fewest and shortest links that join all countries by likeness of preferences."""
+    pairs = queries.country_preference_distance(spark, base_dir).where("distance IS NOT NULL")
+    folder = run_folder(spark, "country_tree")
+    rounded = pairs.withColumn("distance", round_places(F.col("distance"), 9))
+    return tree.shortest_links(rounded, "ISO3_a", "ISO3_b", "distance", lambda df, name: _stored(df, folder, name))
