@@ -48,8 +48,9 @@ def welch_from_summary(summary: DataFrame, by: Sequence[str], group: str,
                        a_name: str = "group_a", b_name: str = "group_b") -> DataFrame:
     """Pairwise two-sided Welch tests from per-group summaries.
 
-    One row per ``by`` and pair of groups ``a < b``. ``t``, ``df`` and ``p_value``
-    are NULL when a side has fewer than 2 units or both variances are 0.
+    One row per ``by`` and pair of groups ``a < b``; ``difference`` is the mean of ``a``
+    minus that of ``b``. ``t``, ``df`` and ``p_value`` are NULL when a side has fewer
+    than 2 units or both variances are 0.
     """
     a = summary.select(*by, F.col(group).alias(a_name), F.col("c").alias("units_a"),
                        F.col("m").alias("m_a"), F.col("s2").alias("s2_a"))
@@ -66,14 +67,14 @@ def welch_from_summary(summary: DataFrame, by: Sequence[str], group: str,
         / (e_a * e_a / (F.col("units_a") - 1) + e_b * e_b / (F.col("units_b") - 1)),
     )
     stats = pairs.select(*by, a_name, b_name, F.col("units_a").cast("bigint"), F.col("units_b").cast("bigint"),
-                         t.alias("t"), df.alias("df"))
+                         (F.col("m_a") - F.col("m_b")).alias("difference"), t.alias("t"), df.alias("df"))
     return stats.withColumn("p_value", student_t_two_sided(F.col("t"), F.col("df")))
 
 
 def welch_pairs(units: DataFrame, by: Sequence[str], group: str, value: str = "p",
                 a_name: str = "group_a", b_name: str = "group_b", weight: str | None = None) -> DataFrame:
     """Welch tests of ``value`` between every pair of ``group`` values, per ``by``."""
-    return welch_from_summary(group_summary(units, by, group, value, weight), by, group, a_name, b_name)
+    return welch_from_summary(group_summary(units, by, group, value, weight), by, group, a_name, b_name).drop("difference")
 
 
 def welch_between_clusters(units: DataFrame, value: str = "p", weight: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from choicelab.functions.codes import stated_age, unstated, utc_day
 from choicelab.functions.factors import SIX_FACTORS
 from choicelab.functions.numeric import round_places
-from choicelab.operators import cohorts, correlations, effects, groups, indicators, inference, permutation, predictions, shifts, shrinkage, tree
+from choicelab.operators import cohorts, correlations, effects, groups, indicators, inference, permutation, predictions, robustness, shifts, shrinkage, tree
 from choicelab.operators import preferences as prefs
 from choicelab.operators import respondent_types as types_ops
 from choicelab.plans import queries
@@ -145,3 +145,10 @@ def country_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "country_tree")
     rounded = pairs.withColumn("distance", round_places(F.col("distance"), 9))
     return tree.shortest_links(rounded, "ISO3_a", "ISO3_b", "distance", lambda df, name: _stored(df, folder, name))
+
+
+def conclusion_robustness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster comparison under all combinations of four analysis choices, to see which conclusions depend on them."""
+    counts = robustness.choice_counts(read_responses(spark, base_dir))
+    stored = _stored(counts, run_folder(spark, "conclusion_robustness"), "counts")
+    return robustness.conclusion_robustness(stored, read_clusters(spark, base_dir))
