@@ -24,6 +24,7 @@ from choicelab.plans.country_report import run_country_report
 from choicelab.plans.workspace import run_folder
 from choicelab.sources.tables import read_clusters, read_indices, read_responses, table_path
 from choicelab.streaming import preferences as streams
+from choicelab.streaming import visits as visit_streams
 
 # Parameters of the named queries.
 EXAMPLE_COUNTRY = "MEN"
@@ -619,3 +620,10 @@ def streaming_distinct_users(spark: SparkSession, base_dir: str, run: str | None
     s = _stream_settings(spark, base_dir, "streaming_distinct_users", run)
     streams.run_to_end(streams.start_distinct_users(spark, s))
     return streams.distinct_users_result(spark, s.table_dir)
+
+
+def streaming_sessions(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    """Respondents' visits, found from the times of their answers as these arrive."""
+    s = _stream_settings(spark, base_dir, "streaming_sessions", run)
+    streams.run_to_end(visit_streams.start_visits(spark, s))
+    return visit_streams.visits_result(spark, s.table_dir)

@@ -9,6 +9,7 @@ counts rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +50,12 @@ def response_stream(spark: SparkSession, s: StreamSettings) -> DataFrame:
     return typed_by_name(rows, RESPONSES_SCHEMA) if csv else rows
 
 
-def _start(agg: DataFrame, s: StreamSettings, name: str) -> StreamingQuery:
+def start_stream(rows: DataFrame, s: StreamSettings, name: str, write: Callable[[DataFrame, int], None],
+                 output_mode: str = "update") -> StreamingQuery:
+    """Hand every micro-batch of ``rows`` to ``write``, triggered as the settings say."""
     w = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(s.table_dir))
+        rows.writeStream.outputMode(output_mode)
+        .foreachBatch(write)
         .option("checkpointLocation", s.checkpoint_dir)
         .queryName(name)
     )
@@ -63,6 +66,10 @@ def _start(agg: DataFrame, s: StreamSettings, name: str) -> StreamingQuery:
     return w.start()
 
 
+def _start(agg: DataFrame, s: StreamSettings, name: str) -> StreamingQuery:
+    return start_stream(agg, s, name, changelog_writer(s.table_dir))
+
+
 def start_country_preferences(spark: SparkSession, s: StreamSettings) -> StreamingQuery:
     """Running factor counts per country, updated after each batch."""
     rows = response_stream(spark, s).where(F.col(COUNTRY).isNotNull())
