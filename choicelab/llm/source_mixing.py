@@ -2,7 +2,8 @@
 
 Tokens are counted per combination of source, language and topic. Iterative
 proportional fitting ("raking") scales the combinations' weights until the sums of
-each dimension meet its targets, never above the tokens a combination has. A document
+each dimension meet its targets, never above the tokens a combination has. Targets that
+the tokens can't meet are logged, the widest misses first. A document
 is then kept with its combination's calibrated probability, decided by a hash of its
 key and the seed, so a rerun or another partitioning keeps the same documents.
 
@@ -19,6 +20,8 @@ gives an empty sample. Targets for values that do not occur are ignored.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +30,13 @@ from .stored import stored
 DIMENSIONS = ("source", "lang", "topic")
 FLATTEN = 0.7
 FRACTION = 0.7
-ROUNDS = 6
+ROUNDS = 100
 CLOSE = 1e-3
+STILL = 1e-5
 FINE = 1 << 30
+REPORTED = 20
+
+log = logging.getLogger(__name__)
 
 
 def token_count(text: Column) -> Column:
@@ -58,23 +65,37 @@ def target_shares(cells: DataFrame, dimension: str, given: dict[str, float] | No
 
 
 def rake(cells: DataFrame, dimensions: tuple[str, ...], fraction: float, rounds: int = ROUNDS) -> DataFrame:
-    """Fits ``weight`` of each combination to the ``to_<dimension>`` shares of ``fraction`` of all tokens."""
+    """Fits ``weight`` of each combination to the ``to_<dimension>`` shares of ``fraction`` of all tokens.
+
+    ``got_<dimension>`` is the share that the fitted weights give the combination's value.
+    Rounds end when all targets are met, or when weights stay as they are because the
+    tokens that exist can't meet them.
+    """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     budget = F.lit(float(total * fraction) or 1.0)
     cells = cells.withColumn("weight", F.col("tokens") / budget * fraction)
+    held = {d: F.sum("weight").over(Window.partitionBy(d)) for d in dimensions}
     for i in range(rounds):
-        off = F.lit(0.0)
+        cells = cells.withColumn("before", F.col("weight"))
         for d in dimensions:
-            held = F.sum("weight").over(Window.partitionBy(d))
-            cells = cells.withColumn("held", held)
-            off = F.greatest(off, F.abs(F.col("held") - F.col(f"to_{d}"))) if d != dimensions[0] else F.abs(F.col("held") - F.col(f"to_{d}"))
             scaled = F.when(F.col("held") > 0, F.col("weight") * F.col(f"to_{d}") / F.col("held")).otherwise(0.0)
-            cells = cells.withColumn("off", off).withColumn("weight", F.least(scaled, F.col("tokens") / budget))
-        cells = stored(cells.drop("held"), f"mix-{i}")
-        worst = cells.agg(F.max("off")).first()[0]
-        if worst is None or worst < CLOSE:
+            cells = cells.withColumn("held", held[d]).withColumn("weight", F.least(scaled, F.col("tokens") / budget))
+        cells = stored(cells.withColumns({f"got_{d}": held[d] for d in dimensions}).drop("held"), f"mix-{i}")
+        gap = F.greatest(F.lit(0.0), *[F.abs(F.col(f"got_{d}") - F.col(f"to_{d}")) for d in dimensions])
+        worst, moved = cells.agg(F.max(gap), F.max(F.abs(F.col("weight") - F.col("before")))).first()
+        if worst is None or worst < CLOSE or moved < STILL:
             break
-    return cells.withColumn("probability", F.when(F.col("tokens") > 0, F.least(F.lit(1.0), F.col("weight") * budget / F.col("tokens"))).otherwise(fraction)).drop("off")
+    probability = F.when(F.col("tokens") > 0, F.least(F.lit(1.0), F.col("weight") * budget / F.col("tokens"))).otherwise(fraction)
+    return cells.withColumn("probability", probability).drop("before")
+
+
+def unmet_targets(fitted: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """``dimension, value, target, reached`` of each value whose share of the tokens misses its target by ``CLOSE`` or more."""
+    sides = F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value"), F.col(f"to_{d}").alias("target"), F.col(f"got_{d}").alias("reached"))
+        for d in dimensions])
+    values = fitted.select(F.inline(sides)).groupBy("dimension", "value").agg(F.max("target").alias("target"), F.max("reached").alias("reached"))
+    return values.where(F.abs(F.col("target") - F.col("reached")) >= CLOSE)
 
 
 def mix_sources(
@@ -99,6 +120,8 @@ def mix_sources(
     for d in DIMENSIONS:
         cells = target_shares(cells, d, (targets or {}).get(d), flatten)
     fitted = rake(stored(cells, "mix-targets"), DIMENSIONS, fraction)
+    for miss in unmet_targets(fitted).orderBy(F.desc(F.abs(F.col("target") - F.col("reached")))).limit(REPORTED).collect():
+        log.warning("%s %s should get %.4f of the tokens and gets %.4f", *miss)
     chance = stored(fitted.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], "probability"), "mix-probabilities")
     same = F.lit(True)
     for d in DIMENSIONS:

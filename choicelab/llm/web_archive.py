@@ -39,6 +39,7 @@ LEAST_REVISIT = 1000
 LEVEL = 3
 GAP = 1 << 16
 READ = 1 << 23
+STRETCH = 8 * READ
 INDEX = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, file string, offset long, length long"
 
 
@@ -119,9 +120,12 @@ def read_records(index: DataFrame) -> DataFrame:
     """Reads the records of the given index rows: header facts, ``payload``, and the index's ``payload_bytes``.
 
     Rows of one stretch of a file meet in one task, which reads neighbouring ranges at once.
+    The number of tasks follows the bytes to read and unpack, not the size of the index.
     """
-    stretch = F.floor(F.col("offset") / (8 * READ))
-    ranges = index.select("file", "offset", "length", "payload_bytes").repartition("file", stretch).sortWithinPartitions("file", "offset")
+    stretch = F.floor(F.col("offset") / STRETCH)
+    size = index.agg(F.sum(F.col("length") + F.col("payload_bytes"))).first()[0] or 0
+    tasks = 1 + size // STRETCH
+    ranges = index.select("file", "offset", "length", "payload_bytes").repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from choicelab.llm.balanced_shards import assign_shards, propagate
-from choicelab.llm.source_mixing import mix_sources
+from choicelab.llm.source_mixing import CLOSE, DIMENSIONS, mix_sources, rake, unmet_targets
 from choicelab.llm.vector_search import DIMENSIONS_PER_BLOCK, nearest_vectors
 from choicelab.llm.web_archive import read_records, unpack_record, write_archives
 from corpus_pipeline import sharded_documents
@@ -50,6 +50,35 @@ def test_mixing_lifts_small_sources_and_takes_odd_rows(spark):
     assert 140 < blank < 260
 
 
+def raked_by_hand(cells, goals, fraction):
+    """A plain fit of capped weights over many rounds."""
+    total = sum(cells.values())
+    cap = {c: n / (total * fraction) for c, n in cells.items()}
+    weight = {c: n / total for c, n in cells.items()}
+    for _ in range(3000):
+        for d, shares in enumerate(goals):
+            held = Counter()
+            for c, w in weight.items():
+                held[c[d]] += w
+            weight = {c: min(cap[c], w * shares[c[d]] / held[c[d]]) for c, w in weight.items()}
+    return weight
+
+
+@pytest.mark.parametrize("small, met", [(0.2, True), (0.8, False)])
+def test_raked_weights_equal_a_plain_fit_and_misses_are_reported(spark, small, met):
+    cells = {(s, g, t): 100 * (i + 1) * (1 if s == "small" else 6) for i, (s, g, t) in enumerate(
+        (s, g, t) for s in ("big", "small") for g in ("en", "fr") for t in ("note", "article"))}
+    goals = [{"big": 1 - small, "small": small}, {"en": 0.45, "fr": 0.55}, {"note": 0.4, "article": 0.6}]
+    rows = [(*c, n, *[goal[v] for goal, v in zip(goals, c)]) for c, n in cells.items()]
+    table = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long, to_source double, to_lang double, to_topic double")
+    fitted = rake(table, DIMENSIONS, 0.5)
+    want = raked_by_hand(cells, goals, 0.5)
+    for r in fitted.collect():
+        assert r.weight == pytest.approx(want[r.source, r.lang, r.topic], abs=2 * CLOSE)
+    missed = {(r.dimension, r.value) for r in unmet_targets(fitted).collect()}
+    assert missed == set() if met else ("source", "small") in missed
+
+
 @pytest.mark.parametrize("count", [0, 5, 16, 700])
 def test_shards_are_even_and_keep_groups(spark, count):
     texts = [ODD_TEXTS[i % 7] if i % 10 == 0 and i < 70 else "hot" if i % 6 == 0 else text(8, i // 8 if i % 2 else i + 9000) for i in range(count)]
