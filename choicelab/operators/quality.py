@@ -21,6 +21,9 @@ VALIDATED_CODES = (
     ("LeftHand", (0, 1)),
 )
 
+#: Bits of the map of panels that may have copies. They lie in two million words at most, whatever the number of rows.
+MARKED_PLACES = 1 << 27
+
 TYPED_COLUMNS = (
     "ResponseID", "ExtendedSessionID", "UserID", "ScenarioOrder", "Saved", "Intervention", "PedPed",
     "Barrier", "CrossingSignal", "LeftHand", "ScenarioType", "AttributeLevel", "Template", "UserCountry3",
@@ -75,10 +78,20 @@ def typed_responses(responses: DataFrame) -> DataFrame:
 def dedupe_panels(responses: DataFrame) -> DataFrame:
     """One row per panel (``ResponseID`` and the ``LeftHand`` code); copies agree, any is kept.
 
-    ``dropDuplicates`` aggregates partially before the shuffle, so copies that sit
-    in the same task never cross the network.
+    Few panels have copies, so only hashes of the keys are shuffled to find them. Those
+    that repeat are marked in a bit map, and ``dropDuplicates`` compares just the rows whose
+    place in it is marked. A place shared by chance costs a comparison, never a row. The
+    responses are read three times and must be the same each time.
     """
-    return responses.withColumn("_lh", code("LeftHand")).dropDuplicates(["ResponseID", "_lh"]).drop("_lh")
+    keyed = responses.withColumn("_lh", code("LeftHand"))
+    bucket, bit = F.shiftright("_place", 6), F.expr("int(_place & 63)")
+    repeated = keyed.groupBy(F.xxhash64("ResponseID", "_lh").alias("_key")).agg(F.count("*").alias("rows")).where("rows > 1")
+    marks = repeated.select(F.pmod("_key", F.lit(MARKED_PLACES)).alias("_place")).groupBy(bucket.alias("_bucket")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    placed = keyed.withColumn("_place", F.pmod(F.xxhash64("ResponseID", "_lh"), F.lit(MARKED_PLACES))).withColumn("_bucket", bucket)
+    marked = F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
+    rows = placed.join(F.broadcast(marks), "_bucket", "left").withColumn("_marked", marked)
+    compared = rows.where("_marked").dropDuplicates(["ResponseID", "_lh"])
+    return rows.where("NOT _marked").select(responses.columns).unionByName(compared.select(responses.columns))
 
 
 def pair_panels(responses: DataFrame, codes: Sequence[str] = ()) -> DataFrame:
