@@ -3,7 +3,8 @@
 A mixture model: each type has a chance of favouring the default side for every factor, and
 each respondent belongs to every type with some probability. Expectation-maximisation
 fits both: a pass over all respondents weighs them by the current types, and the sums of that pass
-give the next types.
+give the next types. Such passes creep where types overlap, so every two of them are followed by a
+leap in their direction, which is taken back if it fits worse.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ STARTS = 12
 #: A pass that gains less mean log-likelihood than this ends the fit.
 LEAST_GAIN = 1e-6
 K, N = [f"k_{f.name}" for f in SIX_FACTORS], [f"n_{f.name}" for f in SIX_FACTORS]
+#: Weights, and shares with a row per type and a column per factor.
+Types = tuple[np.ndarray, np.ndarray]
 
 
 def respondent_counts(responses: DataFrame) -> DataFrame:
@@ -74,6 +77,16 @@ def start_types(k: np.ndarray, n: np.ndarray, types: int, seed: int) -> tuple[np
     return best[1]
 
 
+def leap(first: Types, second: Types, third: Types) -> Types:
+    """Types further along the way from ``first`` over ``second`` to ``third`` (squared extrapolation, on log-odds)."""
+    a, b, c = (np.column_stack([np.log(w), np.log(q) - np.log1p(-q)]) for w, q in (first, second, third))
+    step, bend = b - a, c - 2 * b + a
+    length = max(1.0, np.linalg.norm(step) / max(np.linalg.norm(bend), 1e-12))
+    there = a + 2 * length * step + length**2 * bend
+    weights = np.exp(there[:, 0] - there[:, 0].max())
+    return np.maximum(weights / weights.sum(), 1e-12), np.clip(1 / (1 + np.exp(-np.clip(there[:, 1:], -30, 30))), 1e-9, 1 - 1e-9)
+
+
 def _matrix(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:
     return np.column_stack([batch[c].to_numpy() for c in columns]).astype(float)
 
@@ -85,31 +98,48 @@ def fit_types(counts: DataFrame, types: int = 3, seed: int = 42, most_passes: in
     starts are tried on a sample of at most about ``START_USERS`` respondents, chosen by
     their id; passes over all of them settle the result.
     """
-    # Respondents with the same counts are one row that counts several times.
-    patterns = counts.groupBy(*K, *N).agg(F.count("*").alias("times")).persist()
+    columns = [*K, *N, "times"]
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array([_matrix(batch, columns).tobytes()], pa.binary())], names=["part"])
+
+    # Respondents with the same counts are one row that counts several times. Each pass reads them as ready matrices.
+    patterns = counts.groupBy(*K, *N).agg(F.count("*").alias("times")).select(columns).mapInArrow(packed, "part binary").persist()
     try:
         users = counts.count()
         part = F.pmod(F.xxhash64("UserID", F.lit(seed)), F.lit(1 << 30)) < int(min(1.0, START_USERS / max(users, 1)) * (1 << 30))
         sample = counts.where(part).orderBy("UserID").select(*K, *N).toArrow()
         if not users:
             return np.full(types, 1 / types), np.full((types, len(K)), 0.5)
-        found, last = start_types(_matrix(sample, K), _matrix(sample, N), types, seed), -np.inf
-        for _ in range(most_passes):
 
-            def summed(batches: Iterator[pa.RecordBatch], found=found) -> Iterator[pa.RecordBatch]:
+        def one_pass(found: Types) -> tuple[Types, float]:
+            """The types that follow from ``found``, and the mean log-likelihood of ``found``."""
+
+            def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
-                    sums, fit = _weighted(_matrix(batch, K), _matrix(batch, N), batch["times"].to_numpy(), *found)
-                    yield pa.record_batch([pa.array(range(types), pa.int32()), pa.array(list(sums)), pa.array([fit / types] * types)], names=["type", "sums", "fit"])
+                    for own in batch["part"]:
+                        k, n, times = np.split(np.frombuffer(own.as_buffer()).reshape(-1, len(columns)), [len(K), 2 * len(K)], axis=1)
+                        sums, fit = _weighted(k, n, times[:, 0], *found)
+                        yield pa.record_batch([pa.array(range(types), pa.int32()), pa.array(list(sums)), pa.array([fit / types] * types)], names=["type", "sums", "fit"])
 
             width = range(1 + 2 * len(K))
             totals = patterns.mapInArrow(summed, "type int, sums array<double>, fit double").groupBy("type").agg(F.array(*[F.sum(F.col("sums")[i]) for i in width]).alias("sums"), F.sum("fit").alias("fit"))
             rows = sorted(totals.collect())
-            found = next_types(np.array([r["sums"] for r in rows]), users)
-            fit = sum(r["fit"] for r in rows) / users
-            if fit - last < LEAST_GAIN:
-                break
-            last = fit
-        return found
+            return next_types(np.array([r["sums"] for r in rows]), users), sum(r["fit"] for r in rows) / users
+
+        way, before_leap, last = [start_types(_matrix(sample, K), _matrix(sample, N), types, seed)], None, -np.inf
+        for _ in range(most_passes):
+            found, fit = one_pass(way[-1])
+            if before_leap and fit < last:
+                way, before_leap = [before_leap], None
+                continue
+            if not before_leap and fit - last < LEAST_GAIN:
+                return found
+            way, before_leap, last = [*way, found], None, fit
+            if len(way) == 3:
+                way, before_leap = [leap(*way)], found
+        return before_leap or way[-1]
     finally:
         patterns.unpersist()
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from choicelab.operators import effects, permutation, predictions, shifts, shrinkage
@@ -114,6 +115,26 @@ def test_respondent_types_recover_planted_types(spark):
     assert hit.mean() > 0.85
 
 
+def test_overlapping_types_are_fitted_in_few_passes(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    planted = np.array([[0.7, 0.6, 0.8, 0.5, 0.6, 0.7], [0.4, 0.5, 0.7, 0.5, 0.4, 0.4]])
+    n = rng.integers(0, 7, (2000, 6))
+    k = rng.binomial(n, planted[rng.choice(2, 2000)])
+    table = {"UserID": [f"u{i}" for i in range(2000)]} | {c: x[:, f] for x, names in ((k, types_ops.K), (n, types_ops.N)) for f, c in enumerate(names)}
+    start = np.full(2, 0.5), np.array([np.full(6, 0.55), np.full(6, 0.5)])
+    found, plain, last, fit = start, 0, -np.inf, likelihood(k, n, *start)
+    while fit - last >= types_ops.LEAST_GAIN:
+        chance, _ = types_ops.memberships(k, n, *found)
+        found = types_ops.next_types(np.column_stack([chance.sum(axis=0), chance.T @ k, chance.T @ n]), 2000)
+        last, fit, plain = fit, likelihood(k, n, *found), plain + 1
+    passes, following = [], types_ops.next_types
+    monkeypatch.setattr(types_ops, "start_types", lambda *_: start)
+    monkeypatch.setattr(types_ops, "next_types", lambda *a: passes.append(1) or following(*a))
+    got = types_ops.fit_types(spark.createDataFrame(pd.DataFrame(table)), 2)
+    assert likelihood(k, n, *got) > fit - 1e-5
+    assert len(passes) < 0.8 * plain
+
+
 def test_respondent_types_keep_every_respondent(spark, data_root):
     folder = f"{data_root}/odd"
     got = studies.respondent_types(spark, folder, run="types-test").toPandas()
