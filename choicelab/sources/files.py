@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from choicelab.sources.csv_records import split_large_files
+
 log = logging.getLogger(__name__)
 
 FORMATS = ("csv", "json", "parquet", "orc")
@@ -93,8 +95,8 @@ def read_csv_files(
     """One table from CSV locations that may order their columns differently.
 
     Each location's own header says where its columns are; files within a location
-    must share one order, or reading fails. ``multi_line`` reads quoted line breaks, at
-    the price of one task a file.
+    must share one order, or reading fails. ``multi_line`` reads quoted line breaks; large
+    files are then read twice, in splits.
     """
     options = _text_options("csv", null_value=null_value) | {"enforceSchema": "false", "multiLine": str(multi_line).lower()}
     alike: dict[tuple[str, ...], list[str]] = {}
@@ -103,6 +105,8 @@ def read_csv_files(
     frames = []
     for names, own in alike.items():
         raw = spark.read.options(**options).schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(own)
+        if multi_line:
+            raw = split_large_files(raw, own, options)
         frames.append(raw if schema is None else typed_by_name(raw, schema))
     return reduce(DataFrame.unionByName, frames)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from choicelab.plans import jobs
-from choicelab.sources import files
+from choicelab.sources import csv_records, files
 from tests.helpers import as_bag, response_rows
 
 
@@ -120,6 +120,29 @@ def test_csv_columns_are_found_by_name(spark, rows, scratch):
         files.read_by_extension(spark, f"{scratch}/c.csv", RESPONSES_SCHEMA)
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_csv_files_are_read_in_splits(spark, scratch, monkeypatch, end):
+    # Fields made up for the test: line breaks, doubled and stray quotes, text after a closing quote, blank lines.
+    fields = ["1", "", '"a,b"', f'"x{end}y"', f'"""{end}{end}"""', '5" pipe', '"shut" tail', '"say ""so"""', f'"{end}"', '"é"', " pad ", '"\n,"",\r\n"']
+    lines = [",".join([str(i), fields[i % 12], fields[i * 7 // 5 % 12], fields[i // 3 % 12]]) for i in range(600)]
+    lines[50:50] = ["", f'7000,"{("long " * 100 + end) * 9}",,', '7001,"",x']
+    for name, own in (("a", lines), ("b", lines[:200]), ("c", lines[:20])):
+        os.makedirs(f"{scratch}/made.csv", exist_ok=True)
+        with open(f"{scratch}/made.csv/{name}.csv", "w", newline="") as out:
+            out.write(end.join(["id,p,q,r", *own]) + end * (name == "a"))
+    want = files.read_csv_files(spark, [f"{scratch}/made.csv"], multi_line=True)
+    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 2000)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1500")
+    try:
+        got = files.read_csv_files(spark, [f"{scratch}/made.csv"], multi_line=True)
+        assert as_bag(got.collect()) == as_bag(want.collect())
+        assert got.count() == 602 + 199 + 20 and got.rdd.getNumPartitions() > 8 > want.rdd.getNumPartitions()
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_large_countries_are_written_by_several_tasks(spark, scratch):
     raw = response_rows(spark, [dict(UserCountry3="AAA" if i % 4 else "BBB", Saved="1", ScenarioOrder="1", LeftHand="0") for i in range(4000)])
     raw.write.parquet(f"{scratch}/raw.parquet")
