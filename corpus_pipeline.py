@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from choicelab.llm.balanced_shards import assign_shards
 from choicelab.llm.benchmark_leaks import without_leaks
-from choicelab.llm.near_copies import group_near_copies
+from choicelab.llm.near_copies import BROADCAST_ROWS, group_near_copies
 from choicelab.llm.quality_model import fit_quality, keep_quality
 from choicelab.llm.queries import GOOD_QUALITY, table
 from choicelab.llm.source_mixing import mix_sources
@@ -30,7 +30,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Rows that repeat an id and its text are one document. Those without an id stay, once for each text.
     """
-    repeats = group_near_copies(docs).where("component_id <> doc_id").select("doc_id")
+    repeats = stored(group_near_copies(docs).where("component_id <> doc_id").select("doc_id"), "repeated-documents")
+    # Spark cannot tell beforehand how few they are, and would shuffle all texts.
+    if repeats.count() <= BROADCAST_ROWS:
+        repeats = F.broadcast(repeats)
     kept = docs.join(repeats, "doc_id", "left_anti")
     again = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select(F.col("doc_id").alias("again"))
     if again.isEmpty():

@@ -35,3 +35,19 @@ def test_pipeline_keeps_one_of_each_clean_document(spark, scratch):
     assert max(sizes) - min(sizes) <= 1
     again = corpus_pipeline.run(spark, scratch)
     assert sorted(map(str, again.collect())) == sorted(map(str, kept.collect()))
+
+
+def test_texts_stay_in_place_when_near_copies_are_dropped(spark, capsys):
+    docs = corpus_pipeline.stored(spark.createDataFrame([(i, text(60, i // 2)) for i in range(20)], "doc_id long, text string"), "twins")
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    # As with tables too large for Spark to broadcast unasked.
+    spark.conf.set(size, "-1")
+    try:
+        kept = corpus_pipeline.distinct_documents(spark, docs, "")
+        kept.explain()
+        assert sorted(r.doc_id for r in kept.collect()) == [*range(0, 20, 2)]
+    finally:
+        spark.conf.set(size, before)
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Exchange hashpartitioning" not in plan
