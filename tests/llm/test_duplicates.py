@@ -167,6 +167,23 @@ def test_repeats_around_a_crowded_anchor(spark):
     assert cut(frame(spark, texts)) == brute_cut(texts)
 
 
+def test_repeats_are_found_when_joins_change_while_running(spark):
+    """Spark plans to sort and merge, then broadcasts the smaller side and reads the other as its tasks wrote it."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "8k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "16k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    texts = [f"{text(20, 1000 + i)} {text(110, 5000 + i % 40)} {text(20, 20000 + i)}" for i in range(120)]
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert cut(frame(spark, texts).repartition(8)) == brute_cut(texts)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_leaks_found_in_place(spark):
     items = [text(30, 71), text(45, 2), text(30, 71), "too short", None, "", text(5, 9)]
     benchmark = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(items)], "item_id long, text string, similarity double")
