Hold less in each task when conclusions are compared

Symptom: conclusion_robustness kept a group with 19 counts for every panel, on both sides of a shuffle, and spilled once tasks ran short of memory.
Evidence: On 3.6 million responses it shuffled 505 MB, and a task held up to 155 MB, though few panels have copies to drop.
Fix: Only panels that may have copies get a group of their own, found as in dedupe_responses by counting hashes; all other rows are summed by session at once.
Effect: at 1 GB of input CPU 1004 -> 653 s, shuffle 6.64 -> 2.63 GB, spill 1.56 -> 0.00 GB, read 0.81 -> 1.03 GB, longest task 31 -> 9 s, peak JVM execution memory of a task 885 -> 336 MB; at 6 GB of input CPU 4217 -> 2164 s, shuffle 42.53 -> 16.50 GB, spill 10.02 -> 0.00 GB, read 4.87 -> 6.16 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 885 -> 604 MB; with hot keys, at 1 GB of input CPU 941 -> 785 s, shuffle 7.04 -> 3.26 GB, spill 1.58 -> 0.00 GB, read 0.85 -> 1.07 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 2047 -> 2047 MB.

@@ -75,21 +75,28 @@ def typed_responses(responses: DataFrame) -> DataFrame:
     return ok.select(*cols)
 
 
-def dedupe_panels(responses: DataFrame) -> DataFrame:
-    """One row per panel (``ResponseID`` and the ``LeftHand`` code); copies agree, any is kept.
+def mark_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with ``_marked``, false only where no other row has the same ``keys``.
 
-    Few panels have copies, so only hashes of the keys are shuffled to find them. Those
-    that repeat are marked in a bit map, and ``dropDuplicates`` compares just the rows whose
-    place in it is marked. A place shared by chance costs a comparison, never a row. The
-    responses are read three times and must be the same each time.
+    Few panels have copies, so only hashes of the keys are shuffled to find them, and those
+    that repeat are marked in a bit map. A place in it that keys share by chance marks a row
+    without copies too. ``rows`` are read twice and must be the same each time.
     """
-    keyed = responses.withColumn("_lh", code("LeftHand"))
     bucket, bit = F.shiftright("_place", 6), F.expr("int(_place & 63)")
-    repeated = keyed.groupBy(F.xxhash64("ResponseID", "_lh").alias("_key")).agg(F.count("*").alias("rows")).where("rows > 1")
+    repeated = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias("rows")).where("rows > 1")
     marks = repeated.select(F.pmod("_key", F.lit(MARKED_PLACES)).alias("_place")).groupBy(bucket.alias("_bucket")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
-    placed = keyed.withColumn("_place", F.pmod(F.xxhash64("ResponseID", "_lh"), F.lit(MARKED_PLACES))).withColumn("_bucket", bucket)
+    placed = rows.withColumn("_place", F.pmod(F.xxhash64(*keys), F.lit(MARKED_PLACES))).withColumn("_bucket", bucket)
     marked = F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
-    rows = placed.join(F.broadcast(marks), "_bucket", "left").withColumn("_marked", marked)
+    return placed.join(F.broadcast(marks), "_bucket", "left").select(*rows.columns, marked.alias("_marked"))
+
+
+def dedupe_panels(responses: DataFrame) -> DataFrame:
+    """One row per panel (``ResponseID`` and the ``LeftHand`` code); copies agree, any is kept.
+
+    ``dropDuplicates`` compares just the rows that may have copies. The responses are read
+    three times and must be the same each time.
+    """
+    rows = mark_repeats(responses.withColumn("_lh", code("LeftHand")), ["ResponseID", "_lh"])
     compared = rows.where("_marked").dropDuplicates(["ResponseID", "_lh"])
     return rows.where("NOT _marked").select(responses.columns).unionByName(compared.select(responses.columns))
 

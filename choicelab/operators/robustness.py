@@ -18,6 +18,7 @@ from choicelab.functions.numeric import safe_ratio
 from choicelab.operators.groups import cluster_map
 from choicelab.operators.inference import group_summary, welch_from_summary
 from choicelab.operators.preferences import COUNTRY
+from choicelab.operators.quality import mark_repeats
 
 COUNTINGS = ("paired", "first_arm")
 REPEATS = ("kept", "dropped")
@@ -27,16 +28,21 @@ CHOICES = ("counting", "repeats", "sessions", "units")
 def choice_counts(responses: DataFrame, factors=SIX_FACTORS, full_length: int = 13) -> DataFrame:
     """``repeats, sessions, UserID, UserCountry3`` with ``rows`` and per factor ``n_<f>``, ``paired_<f>`` and ``first_arm_<f>``.
 
-    Copies of a panel meet in one group and agree, so a panel without its repeats counts 1
-    wherever the panel with them counts more than 0.
+    Copies of a panel meet in one group, so a panel without its repeats counts 1 wherever
+    the panel with them counts more than 0. Only panels that may have copies get a group of
+    their own; the other rows of a session are summed at once.
     """
     counts = {f"n_{f.name}": f.eligible_flag() for f in factors}
     counts |= {f"{mode}_{f.name}": f.numerator(mode) for mode in COUNTINGS for f in factors}
     names = ["rows", *counts]
     who = ["ExtendedSessionID", "UserID", COUNTRY]
-    panels = responses.groupBy("ResponseID", code("LeftHand").alias("side"), *who).agg(
+    panel = ["ResponseID", "side"]
+    rows = mark_repeats(responses.withColumn("side", code("LeftHand")), panel)
+    apart = [F.when(F.col("_marked"), F.col(c)).alias(c) for c in panel]
+    panels = rows.groupBy("_marked", *apart, *who).agg(
         F.count("*").alias("rows"), *[F.count_if(flag).alias(c) for c, flag in counts.items()])
-    both = {"kept": {c: F.sum(c) for c in names}, "dropped": {c: F.sum(F.least(F.col(c), F.lit(1))) for c in names}}
+    once = lambda c: F.when(F.col("_marked"), F.least(F.col(c), F.lit(1))).otherwise(F.col(c))
+    both = {"kept": {c: F.sum(c) for c in names}, "dropped": {c: F.sum(once(c)) for c in names}}
     sessions = panels.groupBy(*who).agg(*[total.alias(f"{r}_{c}") for r in REPEATS for c, total in both[r].items()])
     scenarios = responses.select("ExtendedSessionID", "ResponseID").distinct().groupBy("ExtendedSessionID").count()
     complete = scenarios.select("ExtendedSessionID", (F.col("count") >= full_length).alias("complete"))

@@ -8,7 +8,7 @@ from choicelab.operators import groups, inference, quality, robustness
 from choicelab.operators import preferences as prefs
 from choicelab.operators import respondent_units as units_ops
 from choicelab.sources.tables import read_clusters, read_responses
-from tests.helpers import as_bag
+from tests.helpers import as_bag, response_rows
 
 KEY = ["factor", "cluster_a", "cluster_b", "p_value"]
 
@@ -57,3 +57,25 @@ def test_all_sixteen_combinations(result):
 def test_no_responses(tables):
     responses, countries = tables
     assert robustness.conclusion_robustness(robustness.choice_counts(responses.limit(0)), countries).count() == 0
+
+
+@pytest.mark.parametrize("places", [1, quality.MARKED_PLACES])
+def test_counts_of_copies_that_disagree_and_of_missing_keys(spark, monkeypatch, places):
+    monkeypatch.setattr(quality, "MARKED_PLACES", places)
+    more, less = ({"ScenarioType": "Utilitarian", "AttributeLevel": level, "Saved": saved} for level, saved in (("More", "1"), ("Less", "1")))
+    rows = [
+        {"ResponseID": "r1", "LeftHand": "1", **more}, {"ResponseID": "r1", "LeftHand": " 1.0", **more},
+        {"ResponseID": "r1", "LeftHand": "1", "ScenarioType": "Gender", "AttributeLevel": "Male", "Saved": "1"},
+        {"ResponseID": "r1", "LeftHand": "0", **less}, {"ResponseID": "r1", "LeftHand": "1", "UserID": None, **more},
+        {"ResponseID": "r2", "LeftHand": "-0", **less}, {"ResponseID": "r2", "LeftHand": "0", **more},
+    ] + [{"ResponseID": None, "LeftHand": None, **more}] * 2 + [{"ResponseID": "r3", "ExtendedSessionID": None, **more}]
+    counts = robustness.choice_counts(response_rows(spark, rows), full_length=4)
+    found = {(r.repeats, r.UserID): (r.rows, r.n_util, r.paired_util, r.n_gender) for r in counts.collect()}
+    assert found == {("kept", "u1"): (8, 7, 5, 1), ("dropped", "u1"): (4, 4, 3, 1), ("kept", None): (1, 1, 1, 0), ("dropped", None): (1, 1, 1, 0)}
+
+
+def test_panels_without_copies_get_no_group_of_their_own(spark):
+    plan = robustness.choice_counts(response_rows(spark, [{}]))._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line.partition("Aggregate [")[2].partition("]") for line in plan.splitlines() if "Aggregate [" in line]
+    counting = [keys for keys, _, results in grouped if "count(" in results]
+    assert counting and not any("ResponseID" in keys for keys in counting)
